@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.session import session_conf
+from tablesync.session import path_exists, session_conf
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -103,10 +103,18 @@ class TargetTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    @property
+    def location(self) -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(self.name)}")
+        found = rows.where(F.col("col_name") == "Location").select("data_type").collect()
+        return found[0][0] if found else None
+
     def refresh(self) -> None:
         """Register partition folders written outside the catalog and drop cached listings."""
         if self.partition_columns:
-            self.spark.catalog.recoverPartitions(self.name)
+            location = self.location
+            if location is None or path_exists(self.spark, location):
+                self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     # ------------------------------------------------------------ writes
@@ -145,11 +153,23 @@ class TargetTable:
 
     def clear_partition(self, value) -> None:
         """Leave one partition with no rows (an empty static overwrite)."""
+        data_fields = [f for f in self.schema.fields if f.name != self.partition_col]
+        self.overwrite_partition(value, self.spark.createDataFrame([], T.StructType(data_fields)))
+
+    def overwrite_partition(self, value, rows: DataFrame) -> None:
+        """Replace one named partition with ``rows``; no rows leaves it empty.
+
+        Only the rows' data columns are written; a partition column among them
+        is ignored, so every row lands in the named partition.
+        """
         partition = self.partition_col
+        if partition is None:
+            raise ValueError(f"{self.name} is not partitioned")
+        by_name = {c.lower(): c for c in rows.columns}
         data_fields = [f for f in self.schema.fields if f.name != partition]
-        empty = self.spark.createDataFrame([], T.StructType(data_fields))
-        view = f"tablesync_empty_{uuid.uuid4().hex}"
-        empty.createOrReplaceTempView(view)
+        data = rows.select(*[F.col(by_name[f.name.lower()]).alias(f.name) for f in data_fields])
+        view = f"tablesync_rows_{uuid.uuid4().hex}"
+        data.createOrReplaceTempView(view)
         try:
             with session_conf(self.spark, {OVERWRITE_MODE: "static"}):
                 self.spark.sql(
@@ -158,6 +178,22 @@ class TargetTable:
                 )
         finally:
             self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.name)
+
+    def snapshot(self, values: list, path: str) -> DataFrame:
+        """Copy the named partitions aside to ``path`` and return the copy.
+
+        Only those partitions are listed and read.  The copy keeps the
+        partition column and the table's types, so it can rebuild or restore
+        them with :meth:`overwrite_partitions`.
+        """
+        partition = self.partition_col
+        concrete = [v for v in values if v is not None]
+        condition = F.col(partition).isin(concrete) if concrete else F.lit(False)
+        if len(concrete) < len(values):
+            condition = condition | F.col(partition).isNull()
+        self.read().where(condition).write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _write(self, rows: DataFrame, overwrite: bool, mode: str) -> None:
         ordered = self._ordered(rows)
