@@ -14,17 +14,20 @@ Life of a run:
    those left empty, or overwrite/append an unpartitioned table.  Refresh.
 5. Store the new mark, never moving it backwards.
 
-The staging folder is named after the job, its settings and the stored mark.
-A run that stops anywhere after the marker finds it when started again from the
-same mark and publishes the same staged rows again; publishing is idempotent,
-so the table ends as after one uninterrupted run.  A run that stops before the
-marker changed nothing in the target and simply starts over.
+The staging folder is named after the job, its settings and the stored mark;
+each attempt stages into its own subfolder, marked ``_STAGED`` once complete
+and ``_DONE`` once its mark is stored.  A run that stops anywhere after
+``_STAGED`` finds that attempt when started again from the same mark and
+publishes the same staged rows again; publishing is idempotent, so the table
+ends as after one uninterrupted run.  A run that stops before ``_STAGED``
+changed nothing in the target and simply starts a new attempt.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -36,12 +39,13 @@ from tablesync.functions.marks import format_mark, mark_literal, parse_mark
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, apply_transform
 from tablesync.plans.settings import SyncJob
-from tablesync.session import path_exists, read_text, write_text_new
+from tablesync.session import list_names, path_exists, read_text, write_text_new
 from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import TargetTable
 from tablesync.sources.extract import apply_select_list, lowercase_columns, resolve_column, select_newer
 
 STAGED_MARKER = "_STAGED"
+DONE_MARKER = "_DONE"
 DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
@@ -120,14 +124,18 @@ class SyncRun:
     # ------------------------------------------------------------ stage
 
     def staged_attempt(self) -> str | None:
-        marker = f"{self.run_dir}/{STAGED_MARKER}"
-        if path_exists(self.spark, marker):
-            return f"{self.run_dir}/{read_text(self.spark, marker).strip()}"
+        """The latest fully staged attempt of this run that has not finished."""
+        for name in reversed(list_names(self.spark, self.run_dir)):
+            attempt = f"{self.run_dir}/{name}"
+            if not name.startswith("attempt-") or path_exists(self.spark, f"{attempt}/{DONE_MARKER}"):
+                continue
+            if path_exists(self.spark, f"{attempt}/{STAGED_MARKER}"):
+                return attempt
         return None
 
     def stage(self) -> str:
         """Stage the batch and the merged rows; returns the attempt folder."""
-        name = f"attempt-{uuid.uuid4().hex[:12]}"
+        name = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         attempt = f"{self.run_dir}/{name}"
         spark, job = self.spark, self.job
         self.selected_source().write.parquet(f"{attempt}/raw")
@@ -156,7 +164,7 @@ class SyncRun:
         rows.write.parquet(f"{attempt}/rows")
         info = {"batch_rows": raw.count(), "touched": touched, "mark": self._mark_candidate(raw)}
         write_text_new(spark, f"{attempt}/info.json", json.dumps(info))
-        write_text_new(spark, f"{self.run_dir}/{STAGED_MARKER}", name)
+        write_text_new(spark, f"{attempt}/{STAGED_MARKER}", "staged")
         return attempt
 
     def _mark_candidate(self, raw: DataFrame) -> str | None:
@@ -213,6 +221,7 @@ class SyncRun:
             attempt = self.stage()
         emptied = self.publish(attempt)
         new_mark = self.commit_mark(attempt)
+        write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "done")
         info = json.loads(read_text(self.spark, f"{attempt}/info.json"))
         return SyncResult(
             job=self.job.name,

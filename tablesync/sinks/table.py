@@ -50,6 +50,8 @@ class TargetTable:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self._partition_columns: list[str] | None = None
+        self._schema: T.StructType | None = None
 
     # ------------------------------------------------------------ metadata
 
@@ -89,7 +91,10 @@ class TargetTable:
 
     @property
     def partition_columns(self) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
+        if self._partition_columns is None:
+            columns = self.spark.catalog.listColumns(self.name)
+            self._partition_columns = [c.name for c in columns if c.isPartition]
+        return self._partition_columns
 
     @property
     def partition_col(self) -> str | None:
@@ -98,7 +103,9 @@ class TargetTable:
 
     @property
     def schema(self) -> T.StructType:
-        return self.spark.table(self.name).schema
+        if self._schema is None:
+            self._schema = self.spark.table(self.name).schema
+        return self._schema
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -16,7 +16,8 @@ Three stream shapes:
   in the stream's state store and each trigger's changed keys are upserted.
 
 Micro-batches are staged under a folder named after the batch id before the
-table is touched; a batch replayed after a crash republishes its staged rows.
+table is touched; a batch replayed after a crash republishes its staged rows,
+and a batch already published (``_DONE``) is skipped.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from tablesync.session import path_exists, read_text, write_text_new
 from tablesync.sinks.table import TargetTable
 
 STAGED_MARKER = "_STAGED"
+DONE_MARKER = "_DONE"
 
 
 def read_source_stream(
@@ -131,6 +133,9 @@ def merge_latest_into(
     read and rewritten.  Returns the touched partitions.
     """
     marker = f"{staging}/{STAGED_MARKER}"
+    done = f"{staging}/{DONE_MARKER}"
+    if path_exists(spark, done):
+        return json.loads(read_text(spark, f"{staging}/touched.json"))
     partition = target.partition_col
     if not path_exists(spark, marker):
         rows.write.parquet(f"{staging}/incoming")
@@ -151,6 +156,7 @@ def merge_latest_into(
     touched = json.loads(read_text(spark, f"{staging}/touched.json"))
     target.overwrite_partitions(spark.read.parquet(f"{staging}/rows"), touched)
     target.refresh()
+    write_text_new(spark, done, "done")
     return touched
 
 
