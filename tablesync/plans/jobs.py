@@ -1,7 +1,8 @@
 """Run every configured sync job of a jobs table, one at a time.
 
-All jobs are validated before the first one runs, so an invalid setting can
-never surface after another job has already written.  Jobs then run in
+All jobs are validated before the first one runs, so an invalid setting or an
+unreadable stored mark can never surface after another job has already
+written.  Jobs then run in
 job-name order; each writes its target by its mode and advances its own mark
 after its write.  The report has one row per job: ``loaded`` with the number
 of source rows the job selected, or ``rejected`` with no count.
@@ -14,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tablesync.functions.marks import MarkError, parse_mark
 from tablesync.plans.settings import job_from_row, rejection_reason
 from tablesync.plans.sync import SyncRun
 from tablesync.sinks.marks import MarkStore
@@ -28,6 +30,18 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def _mark_problem(row: dict, marks: MarkStore) -> str | None:
+    """``mark`` when an incremental job's stored mark cannot be read by its rule."""
+    job = job_from_row(row)
+    if job.mode != "incremental" or not job.mark_name:
+        return None
+    try:
+        parse_mark(marks.read(job.mark_name, job.name), job.rule)
+    except MarkError:
+        return "mark"
+    return None
+
+
 def run_configured_jobs(
     spark: SparkSession,
     jobs: DataFrame,
@@ -43,7 +57,7 @@ def run_configured_jobs(
     a sample of its shaped batch so that a missing table can be created.
     """
     rows = [r.asDict() for r in jobs.orderBy("job_name").collect()]
-    checked = [(row, rejection_reason(row)) for row in rows]
+    checked = [(row, rejection_reason(row) or _mark_problem(row, marks)) for row in rows]
     report = []
     for row, reason in checked:
         if reason is not None:
