@@ -154,14 +154,35 @@ class TargetTable:
         if present:
             self._write(rows, overwrite=True, mode="dynamic")
         emptied = [v for v in touched if v not in present]
-        for value in emptied:
-            self.clear_partition(value)
+        self.clear_partitions(emptied)
         return emptied
 
     def clear_partition(self, value) -> None:
         """Leave one partition with no rows (an empty static overwrite)."""
-        data_fields = [f for f in self.schema.fields if f.name != self.partition_col]
-        self.overwrite_partition(value, self.spark.createDataFrame([], T.StructType(data_fields)))
+        self.clear_partitions([value])
+
+    def clear_partitions(self, values: list) -> None:
+        """Leave each named partition with no rows, one empty static overwrite each.
+
+        They run one after another: concurrent writes into one table location
+        would share the output committer's temporary folder.
+        """
+        if not values:
+            return
+        partition = self.partition_col
+        data_fields = [f for f in self.schema.fields if f.name != partition]
+        view = f"tablesync_empty_{uuid.uuid4().hex}"
+        self.spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(view)
+        try:
+            with session_conf(self.spark, {OVERWRITE_MODE: "static"}):
+                for value in values:
+                    self.spark.sql(
+                        f"INSERT OVERWRITE TABLE {quote_name(self.name)} "
+                        f"PARTITION ({quote_name(partition)} = {sql_literal(value)}) SELECT * FROM {view}"
+                    )
+        finally:
+            self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.name)
 
     def overwrite_partition(self, value, rows: DataFrame) -> None:
         """Replace one named partition with ``rows``; no rows leaves it empty.
