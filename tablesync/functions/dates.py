@@ -1,8 +1,8 @@
 """Partition-value and timestamp-text expressions.
 
-Formats use Spark's pattern letters: ``MM`` is the month and ``mm`` the minute,
-so a day partition is always ``yyyy-MM-dd``.  On ``timestamp_ntz`` columns no
-time zone shifts any value.
+A day partition is always ``yyyy-MM-dd`` (in pattern letters ``MM`` is the
+month and ``mm`` the minute).  On ``timestamp_ntz`` columns no time zone shifts
+any value, whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -17,13 +17,18 @@ SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def datestamp(ts: Column) -> Column:
-    """Day of a timestamp as ``yyyy-MM-dd`` text; NULL stays NULL."""
-    return F.date_format(ts, DAY_FORMAT)
+    """Day of a timestamp as ``yyyy-MM-dd`` text; NULL stays NULL.
+
+    Written as casts rather than a format pattern: formatting converts a
+    zone-free timestamp through the session time zone, which can move wall
+    clock times that fall into a daylight-saving gap.
+    """
+    return F.to_date(ts).cast("string")
 
 
 def seconds_text(ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text; NULL stays NULL."""
-    return F.date_format(ts, SECONDS_FORMAT)
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text (fraction dropped); NULL stays NULL."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def instant_text(instant: datetime) -> Column:

@@ -53,7 +53,7 @@ def align_to_schema(batch: DataFrame, schema: T.StructType, timestamp_format: st
         elif isinstance(target_field.dataType, T.StringType) and isinstance(
             source_type, (T.TimestampType, T.TimestampNTZType)
         ):
-            value = F.date_format(value, timestamp_format)
+            value = seconds_text(value) if timestamp_format == SECONDS_FORMAT else F.date_format(value, timestamp_format)
         else:
             value = value.cast(target_field.dataType)
         columns.append(value.alias(target_field.name))

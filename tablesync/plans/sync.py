@@ -162,19 +162,26 @@ class SyncRun:
         else:
             rows = merge.merge_keep_latest(stored, batch, job.keys, job.update_col.lower())
         rows.write.parquet(f"{attempt}/rows")
-        info = {"batch_rows": raw.count(), "touched": touched, "mark": self._mark_candidate(raw)}
+        batch_rows, newest = self._batch_stats(raw)
+        info = {"batch_rows": batch_rows, "touched": touched, "mark": self._mark_candidate(newest)}
         write_text_new(spark, f"{attempt}/info.json", json.dumps(info))
         write_text_new(spark, f"{attempt}/{STAGED_MARKER}", "staged")
         return attempt
 
-    def _mark_candidate(self, raw: DataFrame) -> str | None:
+    def _batch_stats(self, raw: DataFrame):
+        """Row count and greatest update value of the staged batch, in one pass."""
+        if not self.job.update_col:
+            return raw.count(), None
+        column = resolve_column(raw, self.job.update_col)
+        stats = raw.agg(F.count(F.lit(1)), F.max(column)).first()
+        return stats[0], stats[1]
+
+    def _mark_candidate(self, newest) -> str | None:
         job = self.job
         if job.mode != "incremental" or not job.mark_name:
             return None
         if self.mark_after is not None:
             return format_mark(self.mark_after, "timestamp")
-        column = resolve_column(raw, job.update_col)
-        newest = raw.agg(F.max(column)).first()[0]
         if newest is None:
             return None
         if self.mark_value is not None and parse_mark(format_mark(newest, job.rule), job.rule) <= self.mark_value:

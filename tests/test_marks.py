@@ -141,3 +141,17 @@ def test_mark_filter_reaches_parquet_scan(spark, sf001):
     source = spark.read.parquet(f"{sf001}/audit_source.parquet")
     plan = select_newer(source, "CREATED", "month", "2017-03-01 10:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(CREATED), GreaterThan(CREATED,2017-01-31T23:59:59)]" in plan
+
+
+def test_partition_text_ignores_session_time_zone(spark):
+    from tablesync.functions.dates import datestamp, seconds_text
+
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2017-03-12 02:30:00.25",), ("2016-12-31 23:59:59",), (None,)], "t string")
+        ts = F.col("t").cast("timestamp_ntz")
+        got = [(r[0], r[1]) for r in df.select(datestamp(ts), seconds_text(ts)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert got == [("2017-03-12", "2017-03-12 02:30:00"), ("2016-12-31", "2016-12-31 23:59:59"), (None, None)]
