@@ -83,7 +83,7 @@ class TargetTable:
             f"{partitioned} LOCATION {sql_literal(location)}"
         )
         table = cls(spark, name)
-        table.refresh()
+        table.register_partitions()
         return table
 
     def exists(self) -> bool:
@@ -117,12 +117,24 @@ class TargetTable:
         return found[0][0] if found else None
 
     def refresh(self) -> None:
-        """Register partition folders written outside the catalog and drop cached listings."""
+        """Drop cached file listings and metadata of the table.
+
+        Writes made through this class register their partitions in the
+        catalog, so this is all a load needs afterwards.
+        """
+        self.spark.catalog.refreshTable(self.name)
+
+    def register_partitions(self) -> None:
+        """Register partition folders written outside the catalog, then refresh.
+
+        This lists every partition folder of the table, so it is meant for
+        folders that other writers added, not for every load.
+        """
         if self.partition_columns:
             location = self.location
             if location is None or path_exists(self.spark, location):
                 self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh()
 
     # ------------------------------------------------------------ writes
 

@@ -163,3 +163,20 @@ def test_static_partition_overwrite_and_snapshot(spark):
     assert rows(env.target.read().groupBy("datestamp").count()) == [("2017-01-02", 7)]
     env.target.overwrite_partitions(snap, ["2017-01-01"])
     assert env.counts() == (13, 13)
+
+
+def test_orc_target_and_partition_pruned_reads(spark):
+    root = new_work_dir(spark, "test-orc")
+    seed = spark.createDataFrame(seed_rows(), SCHEMA)
+    target = TargetTable.create(spark, f"o_{uuid.uuid4().hex[:8]}.vip", seed.schema, f"{root}/vip", "datestamp", "orc")
+    target.append(seed)
+    marks = MarkStore(spark, f"{root}/marks")
+    marks.write("m", "2016-06-01 00:00:00")
+    job = SyncJob(name="vip", source_table="src", target_table=target.name, keys=["id"], partition_col="datestamp",
+                  update_col="vipstartdate", transform=TRANSFORM, mark_name="m")
+    run_sync(spark, job, source_of(spark, CASES["empty_a_partition"][0]), target, f"{root}/staging", marks)
+    assert rows(target.read().groupBy("datestamp").count()) == [("2017-01-02", 7), ("2017-02-01", 6)]
+    from tablesync.operators.merge import partition_filter
+
+    plan = partition_filter(target.read(), "datestamp", ["2017-01-02", None])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2017-01-02" in plan.split("PartitionFilters: [")[1].split("]")[0]
