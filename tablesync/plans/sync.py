@@ -20,7 +20,9 @@ and ``_DONE`` once its mark is stored.  A run that stops anywhere after
 ``_STAGED`` finds that attempt when started again from the same mark and
 publishes the same staged rows again; publishing is idempotent, so the table
 ends as after one uninterrupted run.  A run that stops before ``_STAGED``
-changed nothing in the target and simply starts a new attempt.
+changed nothing in the target and simply starts a new attempt.  Once the mark
+is stored, a run removes the staged rows it wrote itself; the small markers
+stay as a record of the run.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from tablesync.functions.marks import format_mark, mark_literal, parse_mark
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, apply_transform
 from tablesync.plans.settings import SyncJob
-from tablesync.session import list_names, path_exists, read_text, write_text_new
+from tablesync.session import list_names, path_exists, read_text, remove_staged, write_text_new
 from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import TargetTable
 from tablesync.sources.extract import apply_select_list, lowercase_columns, resolve_column, select_newer
@@ -230,6 +232,9 @@ class SyncRun:
         new_mark = self.commit_mark(attempt)
         write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "done")
         info = json.loads(read_text(self.spark, f"{attempt}/info.json"))
+        if not resumed:
+            for staged in ("raw", "rows"):
+                remove_staged(self.spark, f"{attempt}/{staged}")
         return SyncResult(
             job=self.job.name,
             batch_rows=info["batch_rows"],

@@ -100,6 +100,17 @@ def write_text_new(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not move staged file into {path}")
 
 
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling run created itself.
+
+    Only for folders made under the shared work root in the same run; never
+    for table locations or paths handed in by a caller.
+    """
+    fs, jpath = _path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Set session configuration for the duration of a block, then restore it."""

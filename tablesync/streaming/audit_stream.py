@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators import checks, merge
 from tablesync.operators.transform import align_to_schema
-from tablesync.session import path_exists, read_text, write_text_new
+from tablesync.session import path_exists, read_text, remove_staged, write_text_new
 from tablesync.sinks.table import TargetTable
 
 STAGED_MARKER = "_STAGED"
@@ -115,6 +115,7 @@ def compact_to_latest(spark: SparkSession, target: TargetTable, keys: list[str],
         touched = [r[0] for r in stored.select(partition).distinct().collect()]
         target.overwrite_partitions(rows, touched)
     target.refresh()
+    remove_staged(spark, f"{staging}/compacted")
     return True
 
 
@@ -137,7 +138,8 @@ def merge_latest_into(
     if path_exists(spark, done):
         return json.loads(read_text(spark, f"{staging}/touched.json"))
     partition = target.partition_col
-    if not path_exists(spark, marker):
+    staged_here = not path_exists(spark, marker)
+    if staged_here:
         rows.write.parquet(f"{staging}/incoming")
         incoming = align_to_schema(spark.read.parquet(f"{staging}/incoming"), target.schema)
         incoming = merge.with_normalized_partition(incoming, partition)
@@ -157,6 +159,9 @@ def merge_latest_into(
     target.overwrite_partitions(spark.read.parquet(f"{staging}/rows"), touched)
     target.refresh()
     write_text_new(spark, done, "done")
+    if staged_here:
+        for staged in ("incoming", "rows"):
+            remove_staged(spark, f"{staging}/{staged}")
     return touched
 
 
