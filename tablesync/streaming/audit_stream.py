@@ -23,6 +23,7 @@ and a batch already published (``_DONE``) is skipped.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,8 +107,9 @@ def compact_to_latest(spark: SparkSession, target: TargetTable, keys: list[str],
     stored = target.read()
     if checks.key_uniqueness(stored, keys).first()["unique"]:
         return False
-    merge.keep_one_latest(stored, keys, update_col).write.parquet(f"{staging}/compacted")
-    rows = spark.read.parquet(f"{staging}/compacted")
+    compacted = f"{staging}/compacted-{uuid.uuid4().hex[:12]}"
+    merge.keep_one_latest(stored, keys, update_col).write.parquet(compacted)
+    rows = spark.read.parquet(compacted)
     partition = target.partition_col
     if partition is None:
         target.overwrite(rows)
@@ -115,7 +117,7 @@ def compact_to_latest(spark: SparkSession, target: TargetTable, keys: list[str],
         touched = [r[0] for r in stored.select(partition).distinct().collect()]
         target.overwrite_partitions(rows, touched)
     target.refresh()
-    remove_staged(spark, f"{staging}/compacted")
+    remove_staged(spark, compacted)
     return True
 
 
@@ -136,12 +138,13 @@ def merge_latest_into(
     marker = f"{staging}/{STAGED_MARKER}"
     done = f"{staging}/{DONE_MARKER}"
     if path_exists(spark, done):
-        return json.loads(read_text(spark, f"{staging}/touched.json"))
+        return []
     partition = target.partition_col
     staged_here = not path_exists(spark, marker)
     if staged_here:
-        rows.write.parquet(f"{staging}/incoming")
-        incoming = align_to_schema(spark.read.parquet(f"{staging}/incoming"), target.schema)
+        attempt = f"{staging}/attempt-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{attempt}/incoming")
+        incoming = align_to_schema(spark.read.parquet(f"{attempt}/incoming"), target.schema)
         incoming = merge.with_normalized_partition(incoming, partition)
         keys_df = merge.batch_keys(incoming, keys, broadcast_keys)
         stored = target.read()
@@ -152,16 +155,17 @@ def merge_latest_into(
         touched = [r[0] for r in touched_df.collect()]
         current = stored.where(merge.in_partitions(F.col(partition), touched))
         merged = merge.purge(current, keys_df, keys).unionByName(winners)
-        merged.write.parquet(f"{staging}/rows")
-        write_text_new(spark, f"{staging}/touched.json", json.dumps(touched))
-        write_text_new(spark, marker, "staged")
-    touched = json.loads(read_text(spark, f"{staging}/touched.json"))
-    target.overwrite_partitions(spark.read.parquet(f"{staging}/rows"), touched)
+        merged.write.parquet(f"{attempt}/rows")
+        write_text_new(spark, f"{attempt}/touched.json", json.dumps(touched))
+        write_text_new(spark, marker, attempt.rsplit("/", 1)[-1])
+    else:
+        attempt = f"{staging}/{read_text(spark, marker).strip()}"
+    touched = json.loads(read_text(spark, f"{attempt}/touched.json"))
+    target.overwrite_partitions(spark.read.parquet(f"{attempt}/rows"), touched)
     target.refresh()
     write_text_new(spark, done, "done")
     if staged_here:
-        for staged in ("incoming", "rows"):
-            remove_staged(spark, f"{staging}/{staged}")
+        remove_staged(spark, attempt)
     return touched
 
 
