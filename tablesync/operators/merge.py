@@ -6,7 +6,8 @@ matches.  Partition values compare NULL-safely after empty text is read as
 NULL, the way a partitioned file table stores them.
 
 Scale notes.  Joins against the batch only ever need the batch's key columns.
-Passing ``broadcast_limit`` broadcasts those keys after counting them; without
+Passing ``broadcast_limit`` broadcasts those keys when the batch has at most
+that many rows; without
 it, adaptive execution measures the shuffled key side at run time and switches
 to a broadcast join only when it is below the broadcast threshold, and splits
 skewed keys of the target side.  Reports that pair target and batch rows by key
@@ -35,10 +36,14 @@ def key_list(keys: str | list[str]) -> list[str]:
 
 
 def batch_keys(batch: DataFrame, keys: list[str], broadcast_limit: int | None = None) -> DataFrame:
-    """Distinct non-NULL keys of the batch, broadcast only below a counted bound."""
+    """Distinct non-NULL keys of the batch, broadcast only below a counted bound.
+
+    The bound is the batch's row count, which caps its distinct keys and, for
+    a staged batch, is read from file metadata without a shuffle.
+    """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     distinct = batch.select(*keys).where(present).distinct()
-    if broadcast_limit is not None and distinct.count() <= broadcast_limit:
+    if broadcast_limit is not None and batch.count() <= broadcast_limit:
         return F.broadcast(distinct)
     return distinct
 
