@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.session import list_names, read_text, write_text_new
 
@@ -19,9 +20,13 @@ _NAME = re.compile(r"[A-Za-z0-9_.\-]+")
 
 
 class MarkStore:
-    def __init__(self, spark: SparkSession, folder: str):
+    """Marks stored under ``folder``; ``initial`` is a marks table (``mark_name``,
+    ``mark_text``) that answers for marks never stored here."""
+
+    def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.initial = initial
 
     def _dir(self, name: str) -> str:
         if not _NAME.fullmatch(name):
@@ -37,6 +42,9 @@ class MarkStore:
             versions = self._versions(key)
             if versions:
                 return read_text(self.spark, f"{self._dir(key)}/{versions[-1]}")
+        if self.initial is not None:
+            found = self.initial.where(F.col("mark_name") == name).select("mark_text").collect()
+            return found[0][0] if found else None
         return None
 
     def write(self, name: str, text: str, scope: str | None = None) -> None:

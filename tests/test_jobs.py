@@ -77,3 +77,16 @@ def test_run_configured_jobs_reports_and_writes(spark):
     assert latest.read().count() == 7
     assert marks.read("m", scope="a_upsert") == "2017-01-02 00:00:00.0"
     assert marks.read("m") == "2017-01-01 12:00:00"
+
+
+def test_mark_store_falls_back_to_initial_marks(spark):
+    root = new_work_dir(spark, "test-marks")
+    initial = spark.createDataFrame([("a", "2017-01-01 00:00:00"), ("b", None)], "mark_name string, mark_text string")
+    marks = MarkStore(spark, f"{root}/marks", initial=initial)
+    assert marks.read("a") == "2017-01-01 00:00:00"
+    assert marks.read("b") is None and marks.read("c") is None
+    marks.write("a", "2017-02-01 00:00:00")
+    marks.write("a", "2017-03-01 00:00:00", scope="job1")
+    assert marks.read("a") == "2017-02-01 00:00:00"
+    assert marks.read("a", scope="job1") == "2017-03-01 00:00:00"
+    assert marks.read("a", scope="job2") == "2017-02-01 00:00:00"
