@@ -23,7 +23,7 @@ def batch_rows(ids, start):
 # Batch, then expected (rows, distinct ids) for: upsert, reload, keep latest by key,
 # keep latest by day group, full replace.
 CASES = {
-    "reference_scenario": (batch_rows(range(1, 4), "2017-02-01 09:30:00"), [(13, 13), (13, 13), (13, 13), (16, 13), (3, 3)]),
+    "three_restamped": (batch_rows(range(1, 4), "2017-02-01 09:30:00"), [(13, 13), (13, 13), (13, 13), (16, 13), (3, 3)]),
     "move_into_populated": (batch_rows(range(1, 4), "2017-01-02 12:00:00"), [(13, 13), (6, 6), (13, 13), (9, 6), (3, 3)]),
     "empty_a_partition": (batch_rows(range(1, 7), "2017-02-01 09:30:00"), [(13, 13), (13, 13), (13, 13), (19, 13), (6, 6)]),
     "older_incoming": (batch_rows([7], "2016-12-31 08:00:00"), [(13, 13), (13, 13), (13, 13), (14, 13), (1, 1)]),

@@ -52,7 +52,7 @@ def test_null_and_composite_keys_never_match(spark):
 
 def test_duplicate_batch_keys_all_land(spark):
     target = spark.createDataFrame(seed_rows(), SCHEMA)
-    batch = spark.createDataFrame(CASES["reference_scenario"][0] * 2, SCHEMA)
+    batch = spark.createDataFrame(CASES["three_restamped"][0] * 2, SCHEMA)
     assert _counts(merge.upsert(target, batch, ["id"])) == (16, 13)
 
 

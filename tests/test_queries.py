@@ -1,4 +1,4 @@
-"""Every report and extract query against its reference SQL, run by DuckDB.
+"""Every report and extract query against the SQL stating the same result, run by DuckDB.
 
 The tables are registered in DuckDB as views under their names; results are
 compared as multisets of rows, floats rounded to six places.
@@ -66,7 +66,7 @@ def test_every_sql_query_found():
 
 
 @pytest.mark.parametrize("name,query,sql", QUERIES, ids=[q[0] for q in QUERIES])
-def test_query_matches_reference_sql(spark, folder, duck, name, query, sql):
+def test_query_matches_its_sql(spark, folder, duck, name, query, sql):
     df = query(spark, folder)
     expected = duck.sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in expected.columns]

@@ -67,7 +67,7 @@ MODES = {
 }
 
 
-@pytest.mark.parametrize("case", ["reference_scenario", "move_into_populated", "empty_a_partition", "empty_batch"])
+@pytest.mark.parametrize("case", ["three_restamped", "move_into_populated", "empty_a_partition", "empty_batch"])
 @pytest.mark.parametrize("mode", list(MODES))
 def test_load_modes_write_tables(spark, case, mode):
     index = list(MODES).index(mode)
@@ -93,8 +93,8 @@ def test_emptied_partition_is_cleared_and_others_untouched(spark):
 @pytest.mark.parametrize("stop", ["after_stage", "after_one_partition", "after_publish"])
 def test_resume_after_stop_equals_one_run(spark, stop):
     batch = CASES["move_into_populated"][0] + CASES["empty_a_partition"][0][3:]
-    reference = Env(spark)
-    run_sync(spark, reference.job(), source_of(spark, batch), reference.target, reference.staging, reference.marks)
+    uninterrupted = Env(spark)
+    run_sync(spark, uninterrupted.job(), source_of(spark, batch), uninterrupted.target, uninterrupted.staging, uninterrupted.marks)
 
     env = Env(spark)
     source = source_of(spark, batch)
@@ -107,13 +107,13 @@ def test_resume_after_stop_equals_one_run(spark, stop):
     assert env.marks.read("m") == "2016-06-01 00:00:00"
     result = run_sync(spark, env.job(), source, env.target, env.staging, env.marks)
     assert result.resumed
-    assert rows(env.target.read()) == rows(reference.target.read())
-    assert env.marks.read("m") == reference.marks.read("m") == "2017-02-01 09:30:00.0"
+    assert rows(env.target.read()) == rows(uninterrupted.target.read())
+    assert env.marks.read("m") == uninterrupted.marks.read("m") == "2017-02-01 09:30:00.0"
 
 
 def test_replayed_batch_changes_nothing(spark):
     env = Env(spark)
-    source = source_of(spark, CASES["reference_scenario"][0] * 2)
+    source = source_of(spark, CASES["three_restamped"][0] * 2)
     run_sync(spark, env.job(), source, env.target, env.staging, env.marks)
     once = rows(env.target.read())
     replay = MarkStore(spark, f"{env.root}/replay-marks")
@@ -128,7 +128,7 @@ def test_mark_advances_only_forward(spark):
     old_rows = CASES["older_incoming"][0]
     run_sync(spark, job, source_of(spark, old_rows), env.target, env.staging, env.marks)
     assert env.marks.read("m") == "2017-01-20 00:00:00"
-    newer = CASES["reference_scenario"][0]
+    newer = CASES["three_restamped"][0]
     result = run_sync(spark, job, source_of(spark, newer), env.target, env.staging, env.marks)
     assert result.new_mark == env.marks.read("m") == "2017-02-01 09:30:00.0"
 
@@ -136,7 +136,7 @@ def test_mark_advances_only_forward(spark):
 def test_invalid_settings_and_marks_write_nothing(spark):
     env = Env(spark, mark="30009x0000")
     before = rows(env.target.read())
-    source = source_of(spark, CASES["reference_scenario"][0])
+    source = source_of(spark, CASES["three_restamped"][0])
     with pytest.raises(SettingsError):
         run_sync(spark, env.job(rule="Timestamp"), source, env.target, env.staging, env.marks)
     with pytest.raises(SettingsError):
@@ -149,7 +149,7 @@ def test_invalid_settings_and_marks_write_nothing(spark):
 
 def test_missing_mark_reads_everything(spark):
     env = Env(spark, mark=None)
-    source = source_of(spark, CASES["reference_scenario"][0])
+    source = source_of(spark, CASES["three_restamped"][0])
     result = run_sync(spark, env.job(), source, env.target, env.staging, env.marks)
     assert result.batch_rows == 3
     assert env.marks.read("m") == "2017-02-01 09:30:00.0"
