@@ -180,3 +180,39 @@ def test_orc_target_and_partition_pruned_reads(spark):
 
     plan = partition_filter(target.read(), "datestamp", ["2017-01-02", None])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "2017-01-02" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_odd_partition_values_survive_upsert_and_clearing(spark):
+    root = new_work_dir(spark, "test-odd-parts")
+    schema = "k bigint, v string, u string, p string"
+    # Partition values chosen to break naive quoting: made up for the test.
+    seed = spark.createDataFrame(
+        [(1, "a", "1", None), (2, "b", "1", ""), (3, "c", "1", "with space"), (4, "d", "1", "it's"),
+         (5, "e", "1", "back\\slash"), (6, "f", "1", "007"), (7, "g", "1", "007"), (8, "h", "1", "x=y/z")],
+        schema,
+    )
+    target = TargetTable.create(spark, f"p_{uuid.uuid4().hex[:8]}.t", seed.schema, f"{root}/t", "p")
+    target.append(merge_normalized(seed))
+    batch = spark.createDataFrame(
+        [(1, "A", "2", "moved"), (2, "B", "2", "moved"), (4, "D", "2", "it's"), (5, "E", "2", "moved"),
+         (8, "H", "2", "moved"), (9, "I", "2", None)],
+        schema,
+    ).withColumn("u", F.col("u").cast("string"))
+    source = batch.withColumnRenamed("k", "K")
+    marks = MarkStore(spark, f"{root}/marks")
+    job = SyncJob(name="odd", source_table="src", target_table=target.name, keys=["k"], partition_col="p",
+                  update_col="u", rule="string", mark_name="m")
+    marks.write("m", "1")
+    result = run_sync(spark, job, source, target, f"{root}/staging", marks)
+    assert sorted(result.emptied, key=str) == sorted(["back\\slash", "x=y/z"], key=str)
+    got = rows(target.read(), ["k", "v", "p"])
+    assert got == [(1, "A", "moved"), (2, "B", "moved"), (3, "c", "with space"), (4, "D", "it's"),
+                   (5, "E", "moved"), (6, "f", "007"), (7, "g", "007"), (8, "H", "moved"), (9, "I", None)]
+    parts = rows(target.read().groupBy("p").count())
+    assert parts == [("007", 2), ("it's", 1), ("moved", 4), ("with space", 1), (None, 1)]
+
+
+def merge_normalized(df):
+    from tablesync.operators.merge import with_normalized_partition
+
+    return with_normalized_partition(df, "p")
