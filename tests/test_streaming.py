@@ -100,3 +100,29 @@ def test_latest_per_key_stream_matches_batch(spark):
     assert [r[0] for r in got] == [1, 2, 3, 4, 5, 6]
     expected = rows(merge.keep_one_latest(everything, ["audit_id"], "created"))
     assert got == expected
+
+
+def test_append_stream_stopped_mid_run_resumes_exactly_once(spark):
+    import time
+
+    root = new_work_dir(spark, "test-stop")
+    landing = f"{root}/landing"
+    schema = source_rows(spark, PARTS[0]).schema
+    for part in PARTS:
+        source_rows(spark, part).coalesce(1).write.mode("append").parquet(landing)
+
+    def start(available_now):
+        stream = read_source_stream(spark, landing, schema, max_files_per_trigger=1)
+        return append_with_quarantine(
+            stream, audit_rows, "CREATED", "datestamp", f"{root}/t", f"{root}/q", f"{root}/ck", available_now
+        )
+
+    for delay in (0.0, 0.3):
+        queries = start(False)
+        time.sleep(delay)
+        for query in queries:
+            query.stop()
+    await_all(start(True))
+    everything = source_rows(spark, [r for p in PARTS for r in p])
+    expected = audit_rows(everything.where("CREATED IS NOT NULL"))
+    assert rows(read_sink(spark, f"{root}/t", expected.schema)) == rows(expected)
