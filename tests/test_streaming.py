@@ -103,6 +103,7 @@ def test_latest_per_key_stream_matches_batch(spark):
 
 
 def test_append_stream_stopped_mid_run_resumes_exactly_once(spark):
+    """Streams stopped right after a committed micro-batch, often inside the next one."""
     import time
 
     root = new_work_dir(spark, "test-stop")
@@ -117,9 +118,11 @@ def test_append_stream_stopped_mid_run_resumes_exactly_once(spark):
             stream, audit_rows, "CREATED", "datestamp", f"{root}/t", f"{root}/q", f"{root}/ck", available_now
         )
 
-    for delay in (0.0, 0.3):
+    for _ in range(2):
         queries = start(False)
-        time.sleep(delay)
+        deadline = time.time() + 120
+        while time.time() < deadline and any(q.isActive and q.lastProgress is None for q in queries):
+            time.sleep(0.02)
         for query in queries:
             query.stop()
     await_all(start(True))
