@@ -216,3 +216,14 @@ def merge_normalized(df):
     from tablesync.operators.merge import with_normalized_partition
 
     return with_normalized_partition(df, "p")
+
+
+def test_integer_and_text_marks_advance_to_greatest_value(spark):
+    env = Env(spark, mark="10000003")
+    source = source_of(spark, CASES["empty_a_partition"][0])
+    result = run_sync(spark, env.job(rule="int", update_col="ID"), source, env.target, env.staging, env.marks)
+    assert result.batch_rows == 3
+    assert env.marks.read("m") == "10000006"
+    text = Env(spark, mark="member03")
+    run_sync(spark, text.job(rule="string", update_col="usrname"), source, text.target, text.staging, text.marks)
+    assert text.marks.read("m") == "member06"
