@@ -12,9 +12,9 @@ compares a document with all others:
   each group.  A class asks only groups with one of its tokens, and a group is opened only
   if the union of its members' shingles covers enough of the asking class.
 
-First every class asks the one group it has most tokens in common with, which links most
-copies; then classes ask the groups of other components that they still share a token with.
-One link joins two components, so the rest of a group stays closed.
+First every class asks the single class it has most tokens in common with, twice, which
+links most copies.  Then classes ask the groups in which they still share a token with
+another component.  One link joins two components, so their other pairs stay unopened.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from .texts import mix, shingle_sets
 
 #: Classes in a group, and classes that ask it in one task.
 MEMBERS, ASKS = 128, 256
+#: Times that every class first asks a single other one.
+ROUNDS = 2
 #: Sets cut into so few blocks also tell which blocks are empty.
 FEW_BLOCKS = 16
 
@@ -89,34 +91,41 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 
 def _open_groups(asks: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) of classes that ask a group (ask, grp) with the first fitting member (cls, grp)."""
+    """Links (a, b) of classes that ask a group (ask, own, grp) with its members (cls, component, grp).
+
+    Members of the asking class's own component stay closed, and of every other component
+    the first member that links is enough.
+    """
     parts = asks.groupBy("grp").agg(F.ceil(F.count("*") / ASKS).alias("parts"))
     asking = (
         asks.join(parts, "grp")
         .join(texts.withColumnRenamed("cls", "ask"), "ask")
-        .select(F.col("grp").alias("ask_grp"), F.pmod(F.xxhash64("ask"), "parts").alias("ask_part"), "ask", F.col("text").alias("ask_text"))
+        .select(F.col("grp").alias("ask_grp"), F.pmod(F.xxhash64("ask"), "parts").alias("ask_part"), "ask", "own", F.col("text").alias("ask_text"))
     )
     opened = members.join(parts, "grp").join(texts, "cls").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def compare(ask: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        names = group["cls"].tolist() if len(group) else []
-        sets = list(shingle_sets(pa.array(group["text"], pa.large_string()), words)) if names else []
-        union = np.unique(np.concatenate(sets)) if sets else None
+        if ask.empty or group.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        sets = list(shingle_sets(pa.array(group["text"], pa.large_string()), words))
+        members = list(zip(group["cls"], group["component"], sets, strict=True))
+        union = np.unique(np.concatenate(sets))
+        asking = shingle_sets(pa.array(ask["ask_text"], pa.large_string()), words)
         links = []
-        for name, asked in zip(ask.get("ask", []), shingle_sets(pa.array(ask.get("ask_text", []), pa.large_string()), words), strict=True):
-            if not sets:
-                break
+        for name, own, asked in zip(ask["ask"], ask["own"], asking, strict=True):
             covered = union[np.minimum(np.searchsorted(union, asked), len(union) - 1)] == asked
             if 100 * int(covered.sum()) < percent * len(asked):
                 continue
-            link = next((m for m, held in zip(names, sets, strict=True) if m != name and linked(asked, held, percent)), None)
-            if link is not None:
-                links.append((name, link))
+            joined = {own}
+            for member, component, held in members:
+                if component not in joined and linked(asked, held, percent):
+                    joined.add(component)
+                    links.append((name, member))
         return pd.DataFrame(links, columns=["a", "b"])
 
     return (
         asking.groupBy("ask_grp", "ask_part")
-        .cogroup(opened.select("grp", "part", "cls", "text").groupBy("grp", "part"))
+        .cogroup(opened.select("grp", "part", "cls", "component", "text").groupBy("grp", "part"))
         .applyInPandas(compare, "a long, b long")
     )
 
@@ -175,35 +184,50 @@ def link_documents(
     )
     texts = spark.read.parquet(f"{folder}/texts")
 
-    # every class asks the class it has most tokens in common with, of those that come first for a token
-    common = shared.where(F.col("cls") != F.col("hub")).groupBy("cls", "hub").agg(F.count("*").alias("common"))
-    asks = common.groupBy(F.col("cls").alias("ask")).agg(F.max_by("hub", F.struct("common", "hub")).alias("grp"))
-    hubs = asks.select("grp").distinct().withColumn("cls", F.col("grp"))
-    _open_groups(asks, hubs, texts, words, percent).write.parquet(f"{folder}/first-links")
-    links = spark.read.parquet(f"{folder}/first-links")
-    joined = connected_components(spark, links, f"{folder}/first")
-
-    # classes of different components that still have a token in common
-    component = F.coalesce("component", "cls")
-    (
-        shared.join(joined.withColumnRenamed("node", "cls"), "cls", "left").select("token", "cls", component.alias("component"))
-        .withColumn("low", F.min("component").over(alike)).withColumn("high", F.max("component").over(alike))
-        .where(F.col("low") != F.col("high")).select("token", "cls", "component")
-        .write.parquet(f"{folder}/open")
-    )
-    rows = spark.read.parquet(f"{folder}/open")
+    links, rows = None, shared.select("token", "cls", F.col("cls").alias("component"), F.struct(F.col("hub").alias("component"), F.col("hub").alias("cls")).alias("low"))
+    for turn in range(ROUNDS):
+        # every class asks the class it has most tokens in common with, of those that come first for a token
+        far = F.col("component") != F.col("low.component")
+        pairs = rows.where(far).groupBy("cls", "component", F.col("low.component").alias("theirs"), F.col("low.cls").alias("hub")).agg(F.count("*").alias("common"))
+        if turn:
+            pairs = pairs.join(spark.read.parquet(f"{folder}/asks-*").select(F.col("ask").alias("cls"), F.col("grp").alias("hub")), ["cls", "hub"], "left_anti")
+        best = F.max_by(F.struct("hub", "theirs"), F.struct("common", "hub"))
+        (
+            pairs.groupBy(F.col("cls").alias("ask"), F.col("component").alias("own")).agg(best.alias("best"))
+            .select("ask", "own", F.col("best.hub").alias("grp"), "best.theirs").write.parquet(f"{folder}/asks-{turn}")
+        )
+        asks = spark.read.parquet(f"{folder}/asks-{turn}")
+        hubs = asks.select("grp", F.col("grp").alias("cls"), F.col("theirs").alias("component")).distinct()
+        _open_groups(asks, hubs, texts, words, percent).write.parquet(f"{folder}/links-{turn}")
+        links = spark.read.parquet(f"{folder}/links-*")
+        joined = connected_components(spark, links, f"{folder}/joined-{turn}").withColumnRenamed("node", "cls")
+
+        # classes of different components that still have a token in common
+        component = F.coalesce("component", "cls")
+        (
+            shared.join(joined, "cls", "left").select("token", "cls", component.alias("component"))
+            .withColumn("low", F.min(F.struct("component", "cls")).over(alike)).withColumn("high", F.max("component").over(alike))
+            .where(F.col("low.component") != F.col("high")).drop("high")
+            .write.parquet(f"{folder}/open-{turn}")
+        )
+        rows = spark.read.parquet(f"{folder}/open-{turn}")
+
+    # groups: classes that meet the same component most often, a large component's own members among them
     sizes = rows.groupBy("component").agg(F.approx_count_distinct("cls").alias("members"))
-    grouped = rows.join(sizes, "component").withColumn(
-        "grp", F.xxhash64("component", F.pmod(F.xxhash64("cls"), F.ceil(F.col("members") / MEMBERS)))
+    near = rows.groupBy("cls", F.col("low.component").alias("near")).count().groupBy("cls").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
+    many = near.groupBy("near").agg(F.ceil(F.count("*") / MEMBERS).alias("blocks"))
+    group = F.xxhash64("near", F.pmod(F.xxhash64("cls"), F.col("blocks")))
+    grouped = rows.join(near.join(many, "near").select("cls", group.alias("grp")), "cls").join(sizes, "component").withColumn(
+        "rank", F.struct("members", "component")
     )
-    matrix = grouped.select("token", "grp", F.struct("members", "component").alias("theirs")).distinct()
+    matrix = grouped.groupBy("token", "grp").agg(F.max("rank").alias("highest"))
     asks = (
-        grouped.select("token", F.col("cls").alias("ask"), F.struct("members", "component").alias("own"))
-        .join(matrix, "token").where(F.col("own") < F.col("theirs")).select("ask", "grp").distinct()
+        grouped.select("token", F.col("cls").alias("ask"), F.col("component").alias("own"), "rank")
+        .join(matrix, "token").where(F.col("rank") < F.col("highest")).select("ask", "own", "grp").distinct()
     )
-    _open_groups(asks, grouped.select("grp", "cls").distinct(), texts, words, percent).write.parquet(f"{folder}/more-links")
-    links = links.unionByName(spark.read.parquet(f"{folder}/more-links"))
-    joined = connected_components(spark, links, f"{folder}/all").withColumnRenamed("node", "cls")
+    members = grouped.select("grp", "cls", "component").distinct()
+    _open_groups(asks, members, texts, words, percent).write.parquet(f"{folder}/links-{ROUNDS}")
+    joined = connected_components(spark, spark.read.parquet(f"{folder}/links-*"), f"{folder}/joined").withColumnRenamed("node", "cls")
 
     members = source.mapInArrow(describe, "key long, n_shingles long, cls long").join(joined, "cls", "left").withColumn("component", component)
     lowest = members.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("key").alias("lowest"))
