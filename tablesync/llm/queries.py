@@ -36,8 +36,9 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = FolderTables(spark, folder)("documents")
     found = secret_ledger.scan_versions(spark, docs, new_work_dir(spark, "secret-ledger"), "doc_id", "text")
     basic = F.filter("spans", lambda s: s["kind"].isin(secret_ledger.BASE_KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        (F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in secret_ledger.BASE_KINDS
     ]
     return found.select(

@@ -29,7 +29,7 @@ STRETCH = 64
 #: Tokens planned at once.
 BLOCK = 128 * LENGTH
 #: Words a tokeniser remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
