@@ -36,10 +36,11 @@ def instant_text(instant: datetime) -> Column:
     return F.lit(instant.strftime("%Y-%m-%d %H:%M:%S"))
 
 
-def normalize_partition_value(value: Column) -> Column:
-    """NULL for NULL, empty or blank partition text; other text unchanged.
+def empty_as_null(value: Column) -> Column:
+    """NULL for empty partition text, the way a partitioned file table stores it; all else unchanged."""
+    return F.when(value.cast("string") != "", value)
 
-    Partitioned file tables store an empty value as the NULL partition, so
-    comparisons between a batch and a table must see both the same way.
-    """
+
+def normalize_partition_value(value: Column) -> Column:
+    """NULL for NULL, empty or blank partition text; other text unchanged."""
     return F.when(F.trim(value, F.lit(" \t\r\n")) != "", value)

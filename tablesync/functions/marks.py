@@ -19,6 +19,7 @@ pushed into the source scan.
 
 from __future__ import annotations
 
+import math
 import re
 from datetime import datetime
 
@@ -40,7 +41,7 @@ _TRIM = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 
 _PY_TIMESTAMP = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
 _PY_INTEGER = re.compile(r"-?[0-9]+")
-_PY_DECIMAL = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+_PY_DECIMAL = re.compile(r"-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?")
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -158,12 +159,16 @@ def newer_than(update: Column, value, rule: str, update_type: str | None = None)
     """Predicate ``update > bound`` for a parsed mark; NULL updates never pass.
 
     The bare column is compared with a folded literal so the predicate reaches
-    the source scan.  ``update_type`` names the column's Spark type when it is
-    a zoned ``timestamp``, so the bound is cast to it rather than the column.
+    the source scan.  ``update_type`` is ``timestamp`` for a zoned column, so the
+    bound is cast to it rather than the column, and ``number`` for a whole number.
     """
     bound = selection_bound(value, check_rule(rule))
     if rule == "double":
-        return update.cast("double") > bound
+        exact = update.cast("double") > bound
+        if update_type != "number":
+            return exact
+        # a looser bound on the bare column reaches the scan
+        return (update >= F.lit(math.floor(value - 1 - abs(value) * 1e-15)).cast("decimal(38,0)")) & exact
     if rule in ("timestamp", "day", "month") and update_type == "timestamp":
         return update > bound.cast("timestamp")
     return update > bound
@@ -174,4 +179,21 @@ def format_mark(value, rule: str) -> str:
     if isinstance(value, datetime):
         text = value.isoformat(sep=" ")
         return text if value.microsecond else text + ".0"
-    return str(value)
+    return str(value).replace("e+", "E").replace("e", "E") if isinstance(value, float) else str(value)
+
+
+def newest_text(update: Column, rule: str) -> Column:
+    """The greatest update value as mark text, built by Spark so that no other time zone shifts it.
+
+    Timestamps are wall-clock times of the session's zone; a fractional number under the
+    ``int`` rule is rounded down, so its row is read again rather than lost.
+    """
+    newest = F.max(update)
+    if rule in ("timestamp", "day", "month"):
+        text = newest.cast("timestamp_ntz").cast("string")
+        return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+    if rule == "int":
+        return F.floor(newest).cast("string")
+    if rule == "double":
+        return newest.cast("double").cast("string")
+    return newest.cast("string")

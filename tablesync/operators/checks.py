@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.dates import normalize_partition_value
+from tablesync.functions.dates import empty_as_null
 from tablesync.operators.merge import key_list
 
 
@@ -56,7 +56,7 @@ def approx_distinct_per_partition(
     table: DataFrame, partition_col: str, value_col: str, name: str, rsd: float = 0.01
 ) -> DataFrame:
     """Per partition: exact rows and an estimate of distinct non-NULL values."""
-    p = normalize_partition_value(F.col(partition_col)).alias(partition_col)
+    p = empty_as_null(F.col(partition_col)).alias(partition_col)
     return table.groupBy(p).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(value_col, rsd).cast("double").alias(name)
     )
@@ -118,7 +118,7 @@ def rows_missing_from(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows with no equal row in ``table`` over their columns (names case-insensitive,
     NULL equal to NULL); repeats kept."""
     by_table = {c.lower(): c for c in table.columns}
-    other = table.select(*[F.col(by_table[c.lower()]).alias(f"__o{i}") for i, c in enumerate(rows.columns)]).distinct()
+    other = table.select(*[F.col(by_table[c.lower()]).alias(f"__o{i}") for i, c in enumerate(rows.columns)])
     condition = reduce(
         lambda a, b: a & b, [rows[c].eqNullSafe(other[f"__o{i}"]) for i, c in enumerate(rows.columns)]
     )

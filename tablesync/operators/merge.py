@@ -6,11 +6,9 @@ matches.  Partition values compare NULL-safely after empty text is read as
 NULL, the way a partitioned file table stores them.
 
 Scale notes.  Joins against the batch only ever need the batch's key columns.
-Passing ``broadcast_limit`` broadcasts those keys when the batch has at most
-that many rows; without
-it, adaptive execution measures the shuffled key side at run time and switches
-to a broadcast join only when it is below the broadcast threshold, and splits
-skewed keys of the target side.  Reports that pair target and batch rows by key
+Adaptive execution measures the shuffled key side at run time, switches to a
+broadcast join only below the broadcast threshold, and splits skewed keys
+of the target side.  Reports that pair target and batch rows by key
 first reduce each side to distinct ``(key, partition)`` pairs, so a hot key
 never multiplies into all pairs of its rows.
 """
@@ -22,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.dates import normalize_partition_value
+from tablesync.functions.dates import empty_as_null
 
 
 def key_list(keys: str | list[str]) -> list[str]:
@@ -35,17 +33,10 @@ def key_list(keys: str | list[str]) -> list[str]:
     return names
 
 
-def batch_keys(batch: DataFrame, keys: list[str], broadcast_limit: int | None = None) -> DataFrame:
-    """Distinct non-NULL keys of the batch, broadcast only below a counted bound.
-
-    The bound is the batch's row count, which caps its distinct keys and, for
-    a staged batch, is read from file metadata without a shuffle.
-    """
+def batch_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct non-NULL keys of the batch."""
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    distinct = batch.select(*keys).where(present).distinct()
-    if broadcast_limit is not None and batch.count() <= broadcast_limit:
-        return F.broadcast(distinct)
-    return distinct
+    return batch.select(*keys).where(present).distinct()
 
 
 def purge(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,24 +44,24 @@ def purge(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     return target.join(keys_df, on=keys, how="left_anti").select(*target.columns)
 
 
-def purge_superseded(target: DataFrame, batch: DataFrame, keys, broadcast_limit: int | None = None) -> DataFrame:
+def purge_superseded(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Target rows whose key does not arrive in the batch; repeats kept."""
     keys = key_list(keys)
-    return purge(target, batch_keys(batch, keys, broadcast_limit), keys)
+    return purge(target, batch_keys(batch, keys), keys)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys, broadcast_limit: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Partitioned upsert result: purge every arriving key, then add the whole batch.
 
     Versions are not compared: an older incoming row still wins and a key
     repeated in the batch lands repeatedly.  Rows may change partition.
     """
-    return purge_superseded(target, batch, keys, broadcast_limit).unionByName(batch)
+    return purge_superseded(target, batch, keys).unionByName(batch)
 
 
 def partition_values(df: DataFrame, partition_col: str) -> DataFrame:
     """Distinct partition values, empty text read as NULL."""
-    return df.select(normalize_partition_value(F.col(partition_col)).alias(partition_col)).distinct()
+    return df.select(empty_as_null(F.col(partition_col)).alias(partition_col)).distinct()
 
 
 def affected_partitions(target: DataFrame, batch: DataFrame, keys, partition_col: str) -> DataFrame:
@@ -102,7 +93,7 @@ def partition_filter(table: DataFrame, partition_col: str, values: list) -> Data
     On a partitioned table the condition becomes a ``PartitionFilters`` entry and
     only the named folders are listed and read.
     """
-    value = normalize_partition_value(F.col(partition_col))
+    value = empty_as_null(F.col(partition_col))
     concrete = [v for v in values if v is not None]
     condition = F.col(partition_col).isin(concrete) if concrete else F.lit(False)
     if len(concrete) < len(values):
@@ -112,17 +103,17 @@ def partition_filter(table: DataFrame, partition_col: str, values: list) -> Data
 
 def drop_partitions(rows: DataFrame, partitions: DataFrame, partition_col: str) -> DataFrame:
     """Rows whose partition (NULL equal to NULL) is not among ``partitions``."""
-    normalized = rows.withColumn("__p", normalize_partition_value(F.col(partition_col)))
+    normalized = rows.withColumn("__p", empty_as_null(F.col(partition_col)))
     other = partitions.select(F.col(partition_col).alias("__q"))
     kept = normalized.join(other, normalized["__p"].eqNullSafe(other["__q"]), "left_anti")
     return kept.drop("__p")
 
 
-def reload(target: DataFrame, batch: DataFrame, keys, partition_col: str, broadcast_limit: int | None = None) -> DataFrame:
+def reload(target: DataFrame, batch: DataFrame, keys, partition_col: str) -> DataFrame:
     """Partitioned reload result: purge arriving keys everywhere, then the batch
     replaces every partition it covers.  Partitions absent from the batch keep
     their unmatched rows."""
-    survivors = purge_superseded(target, batch, keys, broadcast_limit)
+    survivors = purge_superseded(target, batch, keys)
     return drop_partitions(survivors, partition_values(batch, partition_col), partition_col).unionByName(batch)
 
 
@@ -131,14 +122,6 @@ def dynamic_overwrite(target: DataFrame, batch: DataFrame, partition_col: str) -
     return drop_partitions(target, partition_values(batch, partition_col), partition_col).unionByName(batch)
 
 
-def static_overwrite(target: DataFrame, rows: DataFrame, partition_col: str, value) -> DataFrame:
-    """Replace one named partition with the given rows' share of it."""
-    p = normalize_partition_value(F.col(partition_col))
-    keep = target.where(~p.eqNullSafe(F.lit(value)))
-    add = rows.where(p.eqNullSafe(F.lit(value)))
-    return keep.unionByName(add)
-
-
 def append(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Bag union: every existing row plus every batch row."""
     return target.unionByName(batch)
@@ -161,9 +144,12 @@ def keep_one_latest(rows: DataFrame, keys, update_col: str, priority_col: str |
     """Exactly one row per key: greatest update value, NULL lowest.
 
     ``priority_col`` breaks ties, higher first (a batch row beats a stored
-    row); remaining ties keep any one row.
+    row); remaining ties keep any one row.  A NULL key names no row, so it
+    stops the query with an error.
     """
     keys = key_list(keys)
+    unnamed = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    rows = rows.where(F.when(unnamed, F.raise_error(F.lit(f"NULL in key {keys}")).cast("boolean")).otherwise(True))
     order = [F.col(update_col).desc_nulls_last()]
     if priority_col is not None:
         order.append(F.col(priority_col).desc())
@@ -181,8 +167,8 @@ def merge_keep_latest(target: DataFrame, batch: DataFrame, keys, update_col: str
 def moved_rows(target: DataFrame, batch: DataFrame, keys, partition_col: str) -> DataFrame:
     """Distinct ``(key, old partition, new partition)`` where an arriving key changes partition."""
     keys = key_list(keys)
-    old = target.select(*keys, normalize_partition_value(F.col(partition_col)).alias("old_" + partition_col)).distinct()
-    new = batch.select(*keys, normalize_partition_value(F.col(partition_col)).alias("new_" + partition_col)).distinct()
+    old = target.select(*keys, empty_as_null(F.col(partition_col)).alias("old_" + partition_col)).distinct()
+    new = batch.select(*keys, empty_as_null(F.col(partition_col)).alias("new_" + partition_col)).distinct()
     pairs = old.join(new, on=keys, how="inner")
     return pairs.where(~F.col("old_" + partition_col).eqNullSafe(F.col("new_" + partition_col)))
 
@@ -197,7 +183,7 @@ def emptied_partitions(target: DataFrame, batch: DataFrame, keys, partition_col:
 
 def partition_counts(before: DataFrame, after: DataFrame, partition_col: str) -> DataFrame:
     """Row counts per partition before and after a change, 0 where absent."""
-    p = normalize_partition_value(F.col(partition_col)).alias(partition_col)
+    p = empty_as_null(F.col(partition_col)).alias(partition_col)
     tagged = before.select(p, F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
         after.select(p, F.lit(0).alias("b"), F.lit(1).alias("a"))
     )
@@ -208,4 +194,4 @@ def partition_counts(before: DataFrame, after: DataFrame, partition_col: str) ->
 
 def with_normalized_partition(df: DataFrame, partition_col: str) -> DataFrame:
     """Store empty partition text as NULL."""
-    return df.withColumn(partition_col, normalize_partition_value(F.col(partition_col)))
+    return df.withColumn(partition_col, empty_as_null(F.col(partition_col)))

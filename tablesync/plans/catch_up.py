@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.functions.marks import parse_mark
 from tablesync.plans.settings import SettingsError, SyncJob
 from tablesync.plans.sync import SyncResult, SyncRun
 from tablesync.sinks.marks import MarkStore
@@ -35,19 +36,17 @@ def catch_up_by_month(
     target: TargetTable,
     staging_root: str,
     marks: MarkStore,
-    max_rounds: int = 10_000,
 ) -> list[SyncResult]:
     """Run monthly incremental rounds until the source holds no newer rows."""
     if job.rule != "timestamp" or job.mode != "incremental":
         raise SettingsError("catching up by month needs an incremental job with the timestamp rule")
     results = []
     column = resolve_column(source, job.update_col)
-    for _ in range(max_rounds):
+    while True:  # every round moves the mark forward
         pending = select_newer(source, job.update_col, job.rule, marks.read(job.mark_name))
-        first = pending.agg(F.min(column)).first()[0]
+        first = pending.agg(F.min(column).cast("timestamp_ntz").cast("string")).first()[0]
         if first is None:
             return results
-        end = month_end(first)
+        end = month_end(parse_mark(first, "timestamp"))
         run = SyncRun(spark, job, source, target, staging_root, marks, until=end, mark_after=end)
         results.append(run.run())
-    raise RuntimeError(f"catch-up did not finish within {max_rounds} rounds")

@@ -58,12 +58,13 @@ def run_configured_jobs(
     """
     rows = [r.asDict() for r in jobs.orderBy("job_name").collect()]
     checked = [(row, rejection_reason(row) or _mark_problem(row, marks)) for row in rows]
+    runnable = {row["job_name"]: job_from_row(row).validate() for row, reason in checked if reason is None}
     report = []
     for row, reason in checked:
         if reason is not None:
             report.append((row["job_name"], "rejected", None))
             continue
-        job = job_from_row(row)
+        job = runnable[row["job_name"]]
         source = sources(row["source_table"])
         target = targets(row["target_table"], job, source)
         run = SyncRun(spark, job, source, target, staging_root, marks, mark_scope=job.name)

@@ -20,7 +20,7 @@ from tablesync.functions.marks import (
     newer_than,
     parse_mark,
 )
-from tablesync.plans.common import job_setting, stored_mark, tables
+from tablesync.plans.common import audit_rows, stored_mark, tables
 from tablesync.sources.extract import full_extract as extract_all
 from tablesync.sources.extract import lowercase_columns, select_newer
 from tablesync.sources.jdbc import extract_in_slices
@@ -218,10 +218,9 @@ SELECT mark_name, CASE WHEN newest IS NOT NULL AND newest > ts THEN newest ELSE
 # ------------------------------------------------------------------ extracts
 
 
-def full_extract(spark: SparkSession, data_dir: str, job_name: str = "audit_full_reload") -> DataFrame:
-    """Every audit source row through the job's select list, day partition derived."""
-    t = tables(spark, data_dir)
-    return extract_all(spark, t("audit_source"), job_setting(t, job_name, "select_columns"))
+def full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audit source row as the loader shapes it, day partition derived."""
+    return audit_rows(extract_all(spark, tables(spark, data_dir)("audit_source")))
 
 
 FULL_EXTRACT_SQL = """

@@ -21,6 +21,11 @@ def _blank(value: str | None) -> bool:
     return value is None or not value.strip()
 
 
+def key_columns(text: str | None) -> list[str]:
+    """The non-blank column names of a comma-separated key."""
+    return [name.strip() for name in (text or "").split(",") if name.strip()]
+
+
 @dataclass
 class SyncJob:
     """What one sync run does.
@@ -71,7 +76,7 @@ def rejection_reason(row: dict) -> str | None:
         value = row.get(flag)
         if value is None or value.lower() not in FLAG_VALUES:
             return flag
-    if row["partition_flag"].lower() == "true" and (_blank(row.get("primary_key")) or _blank(row.get("partition_column"))):
+    if row["partition_flag"].lower() == "true" and (not key_columns(row.get("primary_key")) or _blank(row.get("partition_column"))):
         return "partition_settings"
     if row["overwrite_flag"].lower() == "false" and _blank(row.get("update_column")):
         return "update_column"
@@ -86,11 +91,13 @@ def rejection_reason_column():
     def bad_flag(name):
         return ~F.coalesce(F.lower(F.col(name)).isin(*FLAG_VALUES), F.lit(False))
 
+    named = F.exists(F.split("primary_key", ","), lambda name: F.trim(name) != "")
+    no_key = ~F.coalesce(named, F.lit(False))
     return (
         F.when(~F.coalesce(F.col("selection_rule").isin(*RULES), F.lit(False)), "selection_rule")
         .when(bad_flag("overwrite_flag"), "overwrite_flag")
         .when(bad_flag("partition_flag"), "partition_flag")
-        .when((F.lower("partition_flag") == "true") & (blank("primary_key") | blank("partition_column")), "partition_settings")
+        .when((F.lower("partition_flag") == "true") & (no_key | blank("partition_column")), "partition_settings")
         .when((F.lower("overwrite_flag") == "false") & blank("update_column"), "update_column")
     )
 
@@ -102,13 +109,17 @@ def validate_jobs(jobs: DataFrame) -> DataFrame:
 
 
 def job_from_row(row: dict, group_by_key: bool = True) -> SyncJob:
-    """Build a :class:`SyncJob` from a valid jobs-table row."""
+    """Build a :class:`SyncJob` from a valid jobs-table row.
+
+    An unpartitioned incremental job without a key keeps the latest rows of each
+    value of its partition column.
+    """
     overwrite = row["overwrite_flag"].lower() == "true"
     partitioned = row["partition_flag"].lower() == "true"
-    keys = [k.strip() for k in (row.get("primary_key") or "").split(",") if k.strip()]
+    keys = key_columns(row.get("primary_key"))
     partition_col = row.get("partition_column") if partitioned else None
     group_by = None
-    if not partitioned and not overwrite and not group_by_key:
+    if not partitioned and not overwrite and not (group_by_key and keys):
         group_by = row.get("partition_column")
     return SyncJob(
         name=row["job_name"],

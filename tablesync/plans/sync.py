@@ -4,40 +4,38 @@ Life of a run:
 
 1. Validate the job and parse the stored mark; a malformed mark stops the run
    before anything is read or written.
-2. Stage the selected source rows once (the source is read exactly once; every
-   later step reads the staged copy).
-3. Shape the batch (select list, lower-case names, user transform, binding to
-   the target schema) and compute the new content of every partition the
-   load touches, reading only those partitions of the target.  Stage it, with
-   the list of touched partitions, then write a ``_STAGED`` marker.
-4. Publish: overwrite the touched partitions from the staged rows and clear
-   those left empty, or overwrite/append an unpartitioned table.  Refresh.
-5. Store the new mark, never moving it backwards.
+2. Finish what an earlier run on the same target, of this or any other job,
+   had begun to publish, and store its mark.
+3. Stage the selected source rows once, then the shaped batch once (select
+   list, lower-case names, user transform, binding to the target schema), so
+   every later step sees the same rows and partition values.
+4. Stage the rows that stay in the partitions the load touches, reading only
+   those partitions of the target.
+5. Publish: note in the target's journal that publishing begins, overwrite the
+   touched partitions with both staged parts and clear those left empty, or
+   overwrite an unpartitioned table.  Refresh.
+6. Store the new mark, never moving it backwards, and close the journal entry.
 
-The staging folder is named after the job, its settings and the stored mark;
-each attempt stages into its own subfolder, marked ``_STAGED`` once complete
-and ``_DONE`` once its mark is stored.  A run that stops anywhere after
-``_STAGED`` finds that attempt when started again from the same mark and
-publishes the same staged rows again; publishing is idempotent, so the table
-ends as after one uninterrupted run.  A run that stops before ``_STAGED``
-changed nothing in the target and simply starts a new attempt.  Once the mark
-is stored, a run removes the staged rows it wrote itself; the small markers
-stay as a record of the run.
+A run that stops before it publishes has changed nothing; the next one stages
+again from the source and target as they are then.  A run that stops later is
+finished by the next run on its target before anything else is written there,
+so no job's rows are lost.  All jobs of a target share one staging root and do
+not run at the same time.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import time
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.marks import format_mark, mark_literal, parse_mark
+from tablesync.functions.marks import format_mark, mark_literal, newest_text, parse_mark
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, apply_transform
 from tablesync.plans.settings import SyncJob
@@ -46,9 +44,7 @@ from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import TargetTable
 from tablesync.sources.extract import apply_select_list, lowercase_columns, resolve_column, select_newer
 
-STAGED_MARKER = "_STAGED"
 DONE_MARKER = "_DONE"
-DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass
@@ -77,7 +73,6 @@ class SyncRun:
         mark_scope: str | None = None,
         until: datetime | None = None,
         mark_after: datetime | None = None,
-        broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
     ):
         self.spark = spark
         self.job = job.validate()
@@ -87,17 +82,17 @@ class SyncRun:
         self.mark_scope = mark_scope
         self.until = until
         self.mark_after = mark_after
-        self.broadcast_keys = broadcast_keys
-        incremental = job.mode == "incremental"
+        self.target_dir = f"{staging_root.rstrip('/')}/{target.name}"
+        self.run_dir = f"{self.target_dir}/{job.name}"
+        self.journal = f"{self.target_dir}/publishing"
+        self._read_mark()
+
+    def _read_mark(self) -> None:
+        incremental = self.job.mode == "incremental"
         self.mark_text = None
-        if incremental and job.mark_name and marks is not None:
-            self.mark_text = marks.read(job.mark_name, mark_scope)
-        self.mark_value = parse_mark(self.mark_text, job.rule) if incremental else None
-        settings = json.dumps(
-            [asdict(job), self.mark_text, str(until), str(mark_after), target.name], sort_keys=True, default=str
-        )
-        token = hashlib.sha1(settings.encode("utf-8")).hexdigest()[:16]
-        self.run_dir = f"{staging_root.rstrip('/')}/{job.name}/{token}"
+        if incremental and self.job.mark_name and self.marks is not None:
+            self.mark_text = self.marks.read(self.job.mark_name, self.mark_scope)
+        self.mark_value = parse_mark(self.mark_text, self.job.rule) if incremental else None
 
     # ------------------------------------------------------------ extract
 
@@ -125,70 +120,70 @@ class SyncRun:
 
     # ------------------------------------------------------------ stage
 
-    def staged_attempt(self) -> str | None:
-        """The latest fully staged attempt of this run that has not finished."""
-        for name in reversed(list_names(self.spark, self.run_dir)):
-            attempt = f"{self.run_dir}/{name}"
-            if not name.startswith("attempt-") or path_exists(self.spark, f"{attempt}/{DONE_MARKER}"):
-                continue
-            if path_exists(self.spark, f"{attempt}/{STAGED_MARKER}"):
-                return attempt
-        return None
+    def stopped_attempts(self) -> list[str]:
+        """Attempts of this job that neither finished nor were given up."""
+        attempts = [f"{self.run_dir}/{n}" for n in list_names(self.spark, self.run_dir) if n.startswith("attempt-")]
+        return [a for a in attempts if not path_exists(self.spark, f"{a}/{DONE_MARKER}")]
 
     def stage(self) -> str:
-        """Stage the batch and the merged rows; returns the attempt folder."""
+        """Stage the batch and the rows that stay beside it; returns the attempt folder."""
         name = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         attempt = f"{self.run_dir}/{name}"
         spark, job = self.spark, self.job
         self.selected_source().write.parquet(f"{attempt}/raw")
         raw = spark.read.parquet(f"{attempt}/raw")
-        batch = self.shape_batch(raw)
+        self.shape_batch(raw).write.parquet(f"{attempt}/batch")
+        batch = spark.read.parquet(f"{attempt}/batch")
         self.target.refresh()
         stored = self.target.read()
         touched: list = []
+        rows = None
         if job.partition_col:
             p = job.partition_col
-            keys = merge.batch_keys(batch, job.keys, self.broadcast_keys)
-            holders = stored.select(*job.keys, p).join(keys, on=job.keys, how="left_semi")
-            touched_df = merge.partition_values(holders, p).union(merge.partition_values(batch, p)).distinct()
-            touched = [r[0] for r in touched_df.collect()]
-            current = stored.where(merge.in_partitions(F.col(p), touched))
-            survivors = merge.purge(current, keys, job.keys)
-            if job.mode == "full":
-                survivors = merge.drop_partitions(survivors, merge.partition_values(batch, p), p)
-            rows = survivors.unionByName(batch)
-        elif job.mode == "full":
-            rows = batch
-        elif job.group_by:
+            keys = merge.batch_keys(batch, job.keys)
+            holders = merge.partition_values(stored.select(*job.keys, p).join(keys, on=job.keys, how="left_semi"), p)
+            filled = merge.partition_values(batch, p).withColumn("filled", F.lit(True))
+            values = holders.withColumn("filled", F.lit(False)).union(filled).groupBy(p).agg(F.max("filled").alias("filled"))
+            found = values.select(p, F.col(p).cast("string").alias("text"), "filled").collect()
+            touched = [r["text"] for r in found]
+            # a full load replaces the partitions it fills, so their rows are not even read
+            kept = [r[p] for r in found if job.mode == "incremental" or not r["filled"]]
+            rows = merge.purge(stored.where(merge.in_partitions(F.col(p), kept)), keys, job.keys)
+        elif job.mode == "incremental" and job.group_by:
             rows = merge.keep_latest(stored.unionByName(batch), job.group_by, job.update_col.lower())
-        else:
+        elif job.mode == "incremental":
             rows = merge.merge_keep_latest(stored, batch, job.keys, job.update_col.lower())
-        rows.write.parquet(f"{attempt}/rows")
+        if rows is not None:
+            rows.write.parquet(f"{attempt}/rows")
         batch_rows, newest = self._batch_stats(raw)
-        info = {"batch_rows": batch_rows, "touched": touched, "mark": self._mark_candidate(newest)}
+        info = {
+            "batch_rows": batch_rows,
+            "touched": touched,
+            "parts": [part for part, used in (("rows", rows is not None), ("batch", job.partition_col or rows is None)) if used],
+            "mark_name": job.mark_name,
+            "mark_scope": self.mark_scope,
+            "mark": self._mark_candidate(newest),
+        }
         write_text_new(spark, f"{attempt}/info.json", json.dumps(info))
-        write_text_new(spark, f"{attempt}/{STAGED_MARKER}", "staged")
         return attempt
 
     def _batch_stats(self, raw: DataFrame):
-        """Row count and greatest update value of the staged batch, in one pass."""
+        """Row count and greatest update value, as mark text, of the staged rows in one pass."""
         if not self.job.update_col:
             return raw.count(), None
         column = resolve_column(raw, self.job.update_col)
-        stats = raw.agg(F.count(F.lit(1)), F.max(column)).first()
+        stats = raw.agg(F.count(F.lit(1)), newest_text(F.col(column), self.job.rule)).first()
         return stats[0], stats[1]
 
-    def _mark_candidate(self, newest) -> str | None:
+    def _mark_candidate(self, newest: str | None) -> str | None:
         job = self.job
         if job.mode != "incremental" or not job.mark_name:
             return None
         if self.mark_after is not None:
             return format_mark(self.mark_after, "timestamp")
-        if newest is None:
-            return None
-        if self.mark_value is not None and parse_mark(format_mark(newest, job.rule), job.rule) <= self.mark_value:
+        if newest is None or self.mark_value is not None and parse_mark(newest, job.rule) <= self.mark_value:
             return None
-        return format_mark(newest, job.rule)
+        return newest
 
     # ------------------------------------------------------------ publish
 
@@ -199,50 +194,60 @@ class SyncRun:
         for rewriting them again from the staged rows.
         """
         info = json.loads(read_text(self.spark, f"{attempt}/info.json"))
-        rows = self.spark.read.parquet(f"{attempt}/rows")
-        job = self.job
+        entry = f"{self.journal}/{attempt.rsplit('/', 1)[-1]}"
+        if not path_exists(self.spark, entry):
+            write_text_new(self.spark, entry, attempt)
+        parts = [self.spark.read.parquet(f"{attempt}/{part}") for part in info["parts"]]
+        rows = reduce(DataFrame.unionByName, parts)
         emptied: list = []
-        if job.partition_col:
-            touched = info["touched"]
+        if self.target.partition_col:
+            touched = self.target.partition_values(info["touched"])
             if partitions is not None:
                 touched = [v for v in touched if v in partitions]
-                rows = rows.where(merge.in_partitions(F.col(job.partition_col), partitions))
+                rows = rows.where(merge.in_partitions(F.col(self.target.partition_col), touched))
             emptied = self.target.overwrite_partitions(rows, touched)
-        elif job.mode == "incremental" and job.group_by:
-            raw = self.spark.read.parquet(f"{attempt}/raw")
-            self.target.append(self.shape_batch(raw))
-            self.target.overwrite(rows)
         else:
             self.target.overwrite(rows)
         self.target.refresh()
         return emptied
 
     def commit_mark(self, attempt: str) -> str | None:
+        """Store the attempt's new mark and close its journal entry."""
         info = json.loads(read_text(self.spark, f"{attempt}/info.json"))
         if info["mark"] is not None and self.marks is not None:
-            self.marks.write(self.job.mark_name, info["mark"], self.mark_scope)
+            self.marks.write(info["mark_name"], info["mark"], info["mark_scope"])
+        write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "done")
         return info["mark"]
 
+    def finish_publishing(self) -> None:
+        """Publish again what any job had begun to publish into the target when it stopped."""
+        for name in list_names(self.spark, self.journal):
+            attempt = read_text(self.spark, f"{self.journal}/{name}")
+            if not path_exists(self.spark, f"{attempt}/{DONE_MARKER}"):
+                self.publish(attempt)
+                self.commit_mark(attempt)
+
     def run(self) -> SyncResult:
-        attempt = self.staged_attempt()
-        resumed = attempt is not None
-        if attempt is None:
-            attempt = self.stage()
+        stopped = self.stopped_attempts()
+        self.finish_publishing()
+        for attempt in stopped:
+            if not path_exists(self.spark, f"{attempt}/{DONE_MARKER}"):
+                write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "given up before publishing")
+        self._read_mark()
+        attempt = self.stage()
         emptied = self.publish(attempt)
         new_mark = self.commit_mark(attempt)
-        write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "done")
         info = json.loads(read_text(self.spark, f"{attempt}/info.json"))
-        if not resumed:
-            for staged in ("raw", "rows"):
-                remove_staged(self.spark, f"{attempt}/{staged}")
+        for staged in ("raw", "batch", "rows"):
+            remove_staged(self.spark, f"{attempt}/{staged}")
         return SyncResult(
             job=self.job.name,
             batch_rows=info["batch_rows"],
-            touched=info["touched"],
+            touched=self.target.partition_values(info["touched"]) if self.target.partition_col else [],
             emptied=emptied,
             old_mark=self.mark_text,
             new_mark=new_mark if new_mark is not None else self.mark_text,
-            resumed=resumed,
+            resumed=bool(stopped),
             run_dir=self.run_dir,
         )
 
@@ -256,5 +261,5 @@ def run_sync(
     marks: MarkStore | None = None,
     **options,
 ) -> SyncResult:
-    """Run one sync job to completion (resuming a staged run of the same mark)."""
+    """Run one sync job to completion, after finishing what stopped runs had begun to publish."""
     return SyncRun(spark, job, source, target, staging_root, marks, **options).run()

@@ -107,6 +107,20 @@ class TargetTable:
             self._schema = self.spark.table(self.name).schema
         return self._schema
 
+    def _cast_values(self, values: list, source: str, kind: str) -> list:
+        if source == kind or not values:
+            return values
+        rows = self.spark.createDataFrame(list(enumerate(values)), f"place int, value {source}")
+        return [r[1] for r in sorted(rows.select("place", F.col("value").cast(kind)).collect(), key=lambda r: r[0])]
+
+    def partition_texts(self, values: list) -> list:
+        """Partition values as text, for files that record them."""
+        return self._cast_values(values, self.schema[self.partition_col].dataType.simpleString(), "string")
+
+    def partition_values(self, texts: list) -> list:
+        """Partition values from their text, in the type of the partition column."""
+        return self._cast_values(texts, "string", self.schema[self.partition_col].dataType.simpleString())
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

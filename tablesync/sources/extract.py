@@ -56,7 +56,7 @@ def select_newer(source: DataFrame, update_column: str, rule: str, mark_text: st
     if value is None:
         return source
     dtype = source.schema[column].dataType
-    update_type = "timestamp" if isinstance(dtype, T.TimestampType) else None
+    update_type = "timestamp" if isinstance(dtype, T.TimestampType) else "number" if isinstance(dtype, T.IntegralType) else None
     return source.where(newer_than(F.col(column), value, rule, update_type))
 
 

@@ -12,12 +12,13 @@ Three stream shapes:
   The merge keeps, per key, the row with the greatest update value (NULL
   lowest, incoming rows winning ties), so the result does not depend on
   arrival order or batch split, and replaying a micro-batch changes nothing.
-* **latest per key as a streaming aggregate**: the newest row per key is kept
-  in the stream's state store and each trigger's changed keys are upserted.
+* **latest per key**: each micro-batch is first reduced to its newest row per
+  key and then merged the same way, so no state is kept beside the table.
 
-Micro-batches are staged under a folder named after the batch id before the
-table is touched; a batch replayed after a crash republishes its staged rows,
-and a batch already published (``_DONE``) is skipped.
+Micro-batches are staged under a folder named after the checkpoint's own id and
+the batch id before the table is touched; a batch replayed after a crash
+republishes its staged rows, and a batch already published (``_DONE``) is
+skipped.  A new checkpoint has a new id, so all its batches are loaded.
 """
 
 from __future__ import annotations
@@ -128,7 +129,6 @@ def merge_latest_into(
     keys: list[str],
     update_col: str,
     staging: str,
-    broadcast_keys: int = 2_000_000,
 ) -> list:
     """Merge rows into a keyed partitioned table keeping the newest row per key.
 
@@ -146,21 +146,23 @@ def merge_latest_into(
         rows.write.parquet(f"{attempt}/incoming")
         incoming = align_to_schema(spark.read.parquet(f"{attempt}/incoming"), target.schema)
         incoming = merge.with_normalized_partition(incoming, partition)
-        keys_df = merge.batch_keys(incoming, keys, broadcast_keys)
+        keys_df = merge.batch_keys(incoming, keys)
         stored = target.read()
-        holders = stored.join(keys_df, on=keys, how="left_semi")
-        winners = merge.merge_keep_latest(holders, incoming, keys, update_col)
-        affected = merge.partition_values(holders, partition)
-        touched_df = affected.union(merge.partition_values(winners, partition)).distinct()
-        touched = [r[0] for r in touched_df.collect()]
+        # the whole table is read for its keys only
+        affected = [r[0] for r in merge.affected_partitions(stored, incoming, keys, partition).collect()]
+        holders = stored.where(merge.in_partitions(F.col(partition), affected)).join(keys_df, on=keys, how="left_semi")
+        merge.merge_keep_latest(holders.select(*stored.columns), incoming, keys, update_col).write.parquet(f"{attempt}/winners")
+        winners = spark.read.parquet(f"{attempt}/winners")
+        filled = [r[0] for r in merge.partition_values(winners, partition).collect()]
+        touched = list(dict.fromkeys([*affected, *filled]))
         current = stored.where(merge.in_partitions(F.col(partition), touched))
         merged = merge.purge(current, keys_df, keys).unionByName(winners)
         merged.write.parquet(f"{attempt}/rows")
-        write_text_new(spark, f"{attempt}/touched.json", json.dumps(touched))
+        write_text_new(spark, f"{attempt}/touched.json", json.dumps(target.partition_texts(touched)))
         write_text_new(spark, marker, attempt.rsplit("/", 1)[-1])
     else:
         attempt = f"{staging}/{read_text(spark, marker).strip()}"
-    touched = json.loads(read_text(spark, f"{attempt}/touched.json"))
+    touched = target.partition_values(json.loads(read_text(spark, f"{attempt}/touched.json")))
     target.overwrite_partitions(spark.read.parquet(f"{attempt}/rows"), touched)
     target.refresh()
     write_text_new(spark, done, "done")
@@ -169,6 +171,11 @@ def merge_latest_into(
     return touched
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave a checkpoint when its first stream started; restarts keep it."""
+    return json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+
+
 def upsert_stream(
     stream: DataFrame,
     shape: Callable[[DataFrame], DataFrame],
@@ -183,7 +190,8 @@ def upsert_stream(
     spark = stream.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_into(spark, target, shape(batch), keys, update_col, f"{staging_root}/batch-{batch_id}")
+        staging = f"{staging_root}/{checkpoint_id(spark, checkpoint)}/batch-{batch_id}"
+        merge_latest_into(spark, target, shape(batch), keys, update_col, staging)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -201,22 +209,19 @@ def latest_per_key_stream(
     staging_root: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the newest source row per key in streaming state and upsert changes.
+    """Keep the newest source row per key of the stream in the table.
 
-    The state holds one row per key: the greatest ``update_col`` (NULL lowest),
-    further ties broken by the other columns so every run picks the same row.
-    Each trigger emits only the keys it changed, which are merged into the
-    table by key.
+    Of a micro-batch's rows with the same key the greatest ``update_col`` wins (NULL
+    lowest), further ties being broken by the other columns, so every run picks the
+    same row.  The result is merged into the table by key; the table is the state.
     """
     others = [c for c in stream.columns if c not in (key, update_col)]
     best = F.max(
         F.struct(F.col(update_col).isNotNull().alias("__dated"), F.col(update_col).alias(update_col), *others)
     ).alias("__best")
-    latest = stream.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in [update_col] + others])
-    spark = stream.sparkSession
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_into(spark, target, shape(batch), keys, target_update_col, f"{staging_root}/batch-{batch_id}")
+    def newest(batch: DataFrame) -> DataFrame:
+        reduced = batch.groupBy(key).agg(best)
+        return shape(reduced.select(key, *[F.col(f"__best.{c}").alias(c) for c in [update_col] + others]))
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return upsert_stream(stream, newest, target, keys, target_update_col, checkpoint, staging_root, available_now)

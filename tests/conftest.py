@@ -42,9 +42,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return f"{data_root}/sf0.001"
-
-
-def rows(df, columns=None):
-    """Rows of a DataFrame as sorted tuples, for order-free comparison."""
-    cols = columns or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))

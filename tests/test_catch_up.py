@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from conftest import rows
+from table_rows import rows
 from pyspark.sql import functions as F
 
 from tablesync.plans.catch_up import catch_up_by_month, month_end

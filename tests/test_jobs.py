@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import rows
+from table_rows import rows
 from goldens import SCHEMA, seed_rows
 from test_sync import TRANSFORM, source_of
 

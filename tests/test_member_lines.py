@@ -5,7 +5,7 @@ Handles, ids and brands below are made up for the test.
 
 from __future__ import annotations
 
-from conftest import rows
+from table_rows import rows
 
 from tablesync.sources.member_files import (
     accepted_member_rows,

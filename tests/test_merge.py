@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows
+from table_rows import rows
 from goldens import CASES, SCHEMA, seed_rows
 from pyspark.sql import functions as F
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows
+from table_rows import rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

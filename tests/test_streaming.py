@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import rows
+from table_rows import rows
 from pyspark.sql import functions as F
 
 from tablesync.operators import merge
