@@ -11,6 +11,7 @@ lengths that need no padding.
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ END_ID = 1
 #: Cost of a cut between sentences, and within one, in tokens of padding.
 SENTENCE_CUT, HARD_CUT = 4, 16
 #: Longest stretch without a possible cut.
-STRETCH = 64
+STRETCH = 32
 #: Tokens planned at once.
 BLOCK = 128 * LENGTH
 #: Words a tokeniser remembers before it starts afresh.
@@ -93,7 +94,8 @@ def plan_cuts(places: list[int], costs: list[float], length: int = LENGTH) -> li
     """Where to end windows of at most ``length`` tokens, at the least total of padding and cut costs.
 
     ``places`` are the possible cuts in rising order, the last one the end of the stream, no
-    two further apart than ``length``; ``costs`` are what they cost.
+    two further apart than ``length``; ``costs`` are what they cost.  The last window pays
+    nothing: it is either continued by the next documents or cut into lengths without padding.
     """
     best, came = [0.0], [-1]
     at = [0, *places]
@@ -109,7 +111,8 @@ def plan_cuts(places: list[int], costs: list[float], length: int = LENGTH) -> li
         while queue and queue[-1][0] >= key:
             queue.pop()
         queue.append((key, j))
-    cuts, j = [], len(places)
+    within = range(bisect_left(at, places[-1] - length), len(places))
+    cuts, j = [places[-1]], min(within, key=best.__getitem__)
     while j > 0:
         cuts.append(at[j])
         j = came[j]

@@ -66,6 +66,8 @@ def class_of(shingles: np.ndarray) -> int:
 
 def block_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The tokens of a sorted set of shingles; two sets that link have one in common."""
+    if not len(shingles):
+        return np.zeros(0, dtype=np.uint64)
     least, blocks = size_bands(percent)
     band = int(np.searchsorted(least, len(shingles), side="right")) - 1
     sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
