@@ -33,7 +33,7 @@ from .components import connected_components
 from .texts import mix, shingle_sets
 
 #: Classes in a group, and classes that ask it in one task.
-MEMBERS, ASKS = 128, 256
+MEMBERS, ASKS = 512, 256
 #: Times that every class first asks a single other one.
 ROUNDS = 2
 #: Sets cut into so few blocks also tell which blocks are empty.
