@@ -20,6 +20,16 @@ def bounded_sample(rows: DataFrame, label: str, key: Column, most: int) -> DataF
     return rows.where(luck < share)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, most: int) -> DataFrame:
+    """``docs`` with their ``label``, for about ``most`` rows of each value of it.
+
+    The rows are picked from the narrow ``labels`` table first; what is sent to every task is
+    that sample of keys, whose size ``most`` bounds, so the texts are never shuffled.
+    """
+    picked = bounded_sample(labels.select(key, label), label, F.col(key), most)
+    return docs.join(F.broadcast(picked), key)
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, weights: np.ndarray | None = None) -> np.ndarray:
     """Coefficients of a ridge-penalised logistic regression, the last one the intercept.
 

@@ -24,6 +24,7 @@ from . import (
     vector_topk,
     zstd_archive,
 )
+from .learning import labelled_sample
 
 
 def part_of(key: str, parts: int) -> Column:
@@ -60,7 +61,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels; ``held_out`` marks the other rows."""
     docs = FolderTables(spark, folder)("documents").withColumn("held_out", F.coalesce(part_of("doc_id", 3) == 1, F.lit(False)))
     labels = FolderTables(spark, folder)("labels").select("doc_id", "toxic")
-    lexicon = toxic_lexicon.learn_lexicon(docs.where(~F.col("held_out")).join(labels, "doc_id"), F.col("doc_id"))
+    known = labels.where((part_of("doc_id", 3) != 1) & F.col("toxic").isin(0, 1))
+    lexicon = toxic_lexicon.learn_lexicon(labelled_sample(docs, known, "doc_id", "toxic", 4000), F.col("doc_id"))
     return toxic_lexicon.score_toxicity(docs, lexicon, ["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= toxic_lexicon.TOXIC_FROM).cast("int")
     )
@@ -70,7 +72,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labels; ``held_out`` marks the other rows."""
     docs = FolderTables(spark, folder)("documents").withColumn("held_out", F.coalesce(part_of("doc_id", 3) == 1, F.lit(False)))
     labels = FolderTables(spark, folder)("labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    model = quality_cotraining.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id", "left"), F.col("doc_id"))
+    known = docs.where(~F.col("held_out")).select("doc_id").join(labels, "doc_id", "left")
+    model = quality_cotraining.fit_quality(labelled_sample(docs, known, "doc_id", "quality", 3000), F.col("doc_id"))
     return quality_cotraining.score_quality(docs, model, ["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
