@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm import secret_ledger, sequence_packing, shingle_groups, source_mix, toxic_lexicon
+from tablesync.llm.learning import labelled_sample
 from tablesync.session import new_work_dir
 from tablesync.sources.tables import FolderTables
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is toxic, by a lexicon learned from the labelled ones."""
-    labels = FolderTables(spark, folder)("labels").select("doc_id", "toxic")
-    lexicon = toxic_lexicon.learn_lexicon(docs.join(labels, "doc_id"), F.col("doc_id"))
+    labels = FolderTables(spark, folder)("labels").where(F.col("toxic").isin(0, 1))
+    lexicon = toxic_lexicon.learn_lexicon(labelled_sample(docs, labels, "doc_id", "toxic", 4000), F.col("doc_id"))
     scored = toxic_lexicon.score_toxicity(docs.withColumnRenamed("score", "_score"), lexicon, ["*"])
     return scored.where(F.col("score") < toxic_lexicon.TOXIC_FROM).select(*docs.columns)
 
