@@ -36,10 +36,10 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, w
     Newton steps in the space of rows or of columns, whichever is smaller.  The
     intercept carries next to no penalty.
     """
-    x = np.hstack([features, np.full((len(features), 1), 30.0)]).astype(np.float64)
+    x = np.hstack([features, np.full((len(features), 1), 30.0, dtype=features.dtype)])
     y, w = labels.astype(np.float64), np.ones(len(x)) if weights is None else weights
     beta = np.zeros(x.shape[1])
-    gram = x @ x.T if len(x) < x.shape[1] else None
+    gram = (x @ x.T).astype(np.float64) if len(x) < x.shape[1] else None
     for _ in range(12):
         p = probability(x @ beta)
         h = np.maximum(w * p * (1 - p), 1e-6)

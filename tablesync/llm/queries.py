@@ -73,7 +73,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = FolderTables(spark, folder)("documents").withColumn("held_out", F.coalesce(part_of("doc_id", 3) == 1, F.lit(False)))
     labels = FolderTables(spark, folder)("labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = docs.where(~F.col("held_out")).select("doc_id").join(labels, "doc_id", "left")
-    model = quality_cotraining.fit_quality(labelled_sample(docs, known, "doc_id", "quality", 3000), F.col("doc_id"))
+    model = quality_cotraining.fit_quality(labelled_sample(docs, known, "doc_id", "quality", 1200), F.col("doc_id"))
     return quality_cotraining.score_quality(docs, model, ["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
