@@ -108,8 +108,8 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, text: str = "text", mask:
     def masked(texts, spans):
         return texts.combine(spans, lambda t, s: t if s is None else _mask(t, s, mask))
 
-    columns = [F.col(c) if c != text else masked(F.col(text), F.col("_spans")).alias(text) for c in docs.columns]
-    return docs.withColumn("blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).join(hits, "blob", "left").select(*columns)
+    rows = docs.select(F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("blob"), F.struct("*").alias("_row")).join(hits, "blob", "left")
+    return rows.select(*(masked(f"_row.{c}", "_spans").alias(c) if c == text else f"_row.{c}" for c in docs.columns))
 
 
 def _mask(text: str, spans: list, mask: str) -> str:
