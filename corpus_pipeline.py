@@ -21,19 +21,19 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Drop documents whose text is toxic, by a lexicon learned from the labelled ones."""
     labels = FolderTables(spark, folder)("labels").where(F.col("toxic").isin(0, 1))
     lexicon = toxic_lexicon.learn_lexicon(labelled_sample(docs, labels, "doc_id", "toxic", 4000), F.col("doc_id"))
-    scored = toxic_lexicon.score_toxicity(docs.withColumnRenamed("score", "_score"), lexicon, ["*"])
-    return scored.where(F.col("score") < toxic_lexicon.TOXIC_FROM).select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return toxic_lexicon.score_toxicity(rows, lexicon, ["row"]).where(F.col("score") < toxic_lexicon.TOXIC_FROM).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest doc_id.
 
     Near copies have 80 % of their distinct runs of five words in common.  Documents without
-    words and rows without a doc_id stay.
+    words and rows without a doc_id stay, and so do different texts under one doc_id.
     """
     groups = shingle_groups.link_documents(spark, docs, words=5, percent=80)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return first.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
