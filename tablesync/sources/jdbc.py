@@ -77,7 +77,8 @@ def read_jdbc(
     ``select`` and ``where`` are in the source's own SQL dialect and run inside
     the database.  A table name without a dot is qualified with ``schema``.
     With ``slice_column`` the read is split into ``slices`` range queries, each
-    on its own connection; they do not share one snapshot.
+    on its own connection; they do not share one snapshot.  Timestamps without a
+    zone stay so, unless ``properties`` say otherwise.
     """
     qualified = table if "." in table or not schema else f"{schema}.{table}"
     columns = select if select else "*"
@@ -87,6 +88,7 @@ def read_jdbc(
     dbtable = f"({query}) src"
     props = dict(properties)
     props.setdefault("fetchsize", str(fetch_size))
+    props.setdefault("preferTimestampNTZ", "true")
     if slice_column is None or slices <= 1:
         return spark.read.jdbc(url, dbtable, properties=props)
     if lower is None or upper is None:
