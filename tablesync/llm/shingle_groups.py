@@ -143,6 +143,8 @@ def link_documents(
     component is their own key.  Words are compared without regard to the case of A-Z.
     """
     folder = new_work_dir(spark, "near-copies")
+    # joined by class several times, so kept in buckets of it that no join shuffles again
+    kept_texts = folder.rpartition("/")[2].replace("-", "_")
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +184,9 @@ def link_documents(
     (
         source.select("text").mapInArrow(classes, "cls long, text string")
         .join(shared.select("cls").distinct(), "cls", "left_semi").dropDuplicates(["cls"])
-        .write.parquet(f"{folder}/texts")
+        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "cls").option("path", f"{folder}/texts").saveAsTable(kept_texts)
     )
-    texts = spark.read.parquet(f"{folder}/texts")
+    texts = spark.table(kept_texts)
 
     links, rows = None, shared.select("token", "cls", F.col("cls").alias("component"), F.struct(F.col("hub").alias("component"), F.col("hub").alias("cls")).alias("low"))
     for turn in range(ROUNDS):
@@ -219,19 +221,26 @@ def link_documents(
     near = rows.groupBy("cls", F.col("low.component").alias("near")).count().groupBy("cls").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
     many = near.groupBy("near").agg(F.ceil(F.count("*") / MEMBERS).alias("blocks"))
     group = F.xxhash64("near", F.pmod(F.xxhash64("cls"), F.col("blocks")))
-    grouped = rows.join(near.join(many, "near").select("cls", group.alias("grp")), "cls").join(sizes, "component").withColumn(
-        "rank", F.struct("members", "component")
+    (
+        rows.join(near.join(many, "near").select("cls", group.alias("grp")), "cls").join(sizes, "component")
+        .select("token", "cls", "component", "grp", F.struct("members", "component").alias("rank"))
+        .write.parquet(f"{folder}/grouped")
     )
+    grouped = spark.read.parquet(f"{folder}/grouped")
     matrix = grouped.groupBy("token", "grp").agg(F.max("rank").alias("highest"))
-    asks = (
+    (
         grouped.select("token", F.col("cls").alias("ask"), F.col("component").alias("own"), "rank")
         .join(matrix, "token").where(F.col("rank") < F.col("highest")).select("ask", "own", "grp").distinct()
+        .write.parquet(f"{folder}/asks-{ROUNDS}")
     )
+    asks = spark.read.parquet(f"{folder}/asks-{ROUNDS}")
     members = grouped.select("grp", "cls", "component").distinct()
     _open_groups(asks, members, texts, words, percent).write.parquet(f"{folder}/links-{ROUNDS}")
+    spark.sql(f"DROP TABLE {kept_texts}")
     joined = connected_components(spark, spark.read.parquet(f"{folder}/links-*"), f"{folder}/joined").withColumnRenamed("node", "cls")
 
-    members = source.mapInArrow(describe, "key long, n_shingles long, cls long").join(joined, "cls", "left").withColumn("component", component)
+    source.mapInArrow(describe, "key long, n_shingles long, cls long").write.parquet(f"{folder}/rows")
+    members = spark.read.parquet(f"{folder}/rows").join(joined, "cls", "left").withColumn("component", component)
     lowest = members.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("key").alias("lowest"))
     return members.join(lowest, "component", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("lowest", "key").alias("component_id")
