@@ -50,7 +50,7 @@ def page_view(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> np.ndar
             size / words / 10,
             (text.count("!") + text.count("|") + text.count("*") + text.count("#")) / words,
             text.count(".") / words * 5,
-            len(set(text[:4096].split())) / (text[:4096].count(" ") + 1),
+            np.log1p(len(set(text.split()))) / np.log1p(words),
         )
     return view
 
