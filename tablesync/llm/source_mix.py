@@ -1,23 +1,19 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The texts of each source are laid end to end in a shuffled order and cut into
-blocks of equal word count.  A schedule of slots, one block each, maps the
-golden-ratio sequence through the cumulative target weights, so that every stretch
-of the mix holds each source in nearly its share.  The r-th slot of a source takes
-the source's r-th block, starting over when its blocks are used up.
+The texts of each source are laid end to end in a shuffled order, starting over when they
+are used up, until the source's target is reached.  This run of words is spread evenly over
+the whole mix, so that every stretch of the mix holds each source in its share to within
+about one document, however small the source, and the copies of a document lie far apart.
+Golden-ratio offsets keep the documents of different sources from falling together.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words in a block; a source's share is met to within about one block.
-BLOCK_WORDS = 256
 #: No source is repeated more often than this.
 MOST_REPEATS = 3
 #: Rows of one source that a single task orders at once.
@@ -32,23 +28,22 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
-def _running(rows: DataFrame, key: str, run: str, order: list[str], amount: str | Column) -> DataFrame:
+def _running(rows: DataFrame, key: str, run: str, order: list[str], amount: str) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over earlier rows of the same key, by run and then ``order``.
 
     Each (key, run) is summed on its own and shifted by the total of the key's
     earlier runs, so a key that holds a large part of all rows is still split.
     """
-    rows = rows.withColumn("_amount", F.lit(amount).cast("long") if isinstance(amount, Column) else F.col(amount))
-    totals = rows.groupBy(key, run).agg(F.sum("_amount").alias("_total"))
+    totals = rows.groupBy(key, run).agg(F.sum(amount).alias("_total"))
     earlier = Window.partitionBy(key).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     shifts = totals.select(
         F.col(key).alias("_key"), F.col(run).alias("_run"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_shift")
     )
     within = Window.partitionBy(key, run).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = rows.withColumn("_within", F.coalesce(F.sum("_amount").over(within), F.lit(0)))
+    summed = rows.withColumn("_within", F.coalesce(F.sum(amount).over(within), F.lit(0)))
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.col(run) == F.col("_run"))
     return summed.join(shifts, same).withColumn("before", F.col("_within") + F.col("_shift")).drop(
-        "_amount", "_within", "_shift", "_key", "_run"
+        "_within", "_shift", "_key", "_run"
     )
 
 
@@ -75,16 +70,16 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     weights: tuple[int, ...] = (1, 2, 3),
-    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """How much of each document the mix takes.
+    """How much of each document the mix takes, and where.
 
     Returns ``columns`` of ``docs``, then size (words), source_size, target (words the mix
-    wants of the source), taken (words of this document in the mix, repeats counted) and
-    copies (how often the mix takes the block in which the document begins).  No document is
-    taken more than ``MOST_REPEATS`` times.  Null texts, empty ones and texts of white space
-    have size 0 and are never taken; a null source is a source of its own.  One number per source is
-    held by the driver.  The shuffled
+    wants of the source), taken (words of this document in the mix, repeats counted), copies
+    (how often the mix begins the document) and slots (for each copy its place in the mix, in
+    words from the mix's beginning).  The words taken of a source add up to its target, rounded;
+    its last copy may be taken in part.  No document is taken more than ``MOST_REPEATS`` times.
+    Null texts, empty ones and texts of white space have size 0 and are never taken; a null
+    source is a source of its own.  One number per source is held by the driver.  The shuffled
     order depends on the first of ``columns``, so reruns agree; rows that are alike in all
     ``columns`` and in size are interchangeable.
     """
@@ -95,8 +90,11 @@ def mix_sources(
     sizes = sorted(((r["source"], r["words"]) for r in totals), key=lambda s: (s[0] is None, s[0] or ""))
     wanted = target_words(sizes, weights)
     known = spark.createDataFrame(
-        [(k, name, words, target) for k, ((name, words), target) in enumerate(zip(sizes, wanted, strict=True))],
-        "place int, _source string, source_size long, target double",
+        [
+            (name, words, target, round(target), k * GOLDEN % 1.0)
+            for k, ((name, words), target) in enumerate(zip(sizes, wanted, strict=True))
+        ],
+        "_source string, source_size long, target double, goal long, offset double",
     )
     rows = docs.count()
     runs = max(1, rows // RUN_ROWS)
@@ -106,47 +104,21 @@ def mix_sources(
     laid = _running(laid, "source", "run", ["shuffled", "size", "row"], "size").withColumnRenamed("before", "begin")
     laid = laid.join(known, F.col("source").eqNullSafe(F.col("_source")))
 
-    slots = schedule(spark, [words for _, words in sizes], wanted, block_words)
-    taken = slots.groupBy("place", "block").agg(F.count("*").alias("uses"))
-    order = Window.partitionBy("place", "run").orderBy("shuffled", "size", "row")
-    laid = laid.withColumn("number", F.row_number().over(order))
-    first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
-    spread = laid.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(first))))
-    inside = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(
-        F.col("begin"), F.col("block") * block_words
-    )
-    uses = F.coalesce(F.col("uses"), F.lit(0))
-    return (
-        spread.join(taken, ["place", "block"], "left")
-        .groupBy("place", "run", "number", "row", "size", "source_size", "target")
-        .agg(
-            F.sum(F.when(F.col("size") > 0, inside * uses).otherwise(0)).cast("long").alias("taken"),
-            F.coalesce(F.min_by(uses, F.col("block")), F.lit(0)).alias("copies"),
-        )
-        .select("row.*", "size", "source_size", "target", "taken", F.when(F.col("size") > 0, F.col("copies")).otherwise(0).alias("copies"))
-    )
-
-
-def schedule(spark: SparkSession, words: list[int], targets: list[float], block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix in order: slot, the place of the source it draws from, and the block it takes.
-
-    Source ``k`` has ``words[k]`` words and gets ``targets[k]``.
-    """
-    ends = np.cumsum(targets)
-    total = float(ends[-1]) if len(ends) else 0.0
-    last = max((k for k, target in enumerate(targets) if target > 0), default=0)
-
-    @F.pandas_udf("int")
-    def draw(points):
-        return pd.Series(np.minimum(np.searchsorted(ends, points * total, side="right"), last), dtype="int32")
-
-    blocks = spark.createDataFrame([(k, -(-n // block_words)) for k, n in enumerate(words)], "place int, blocks long")
-    drawn = spark.range(round(total / block_words)).select(
-        F.col("id").alias("slot"),
-        draw(F.pmod(F.col("id") * GOLDEN, F.lit(1.0))).alias("place"),
-        F.floor(F.col("id") / RUN_ROWS).alias("run"),
-    )
-    ranked = _running(drawn, "place", "run", ["slot"], F.lit(1)).join(blocks, "place")
-    return ranked.where(F.col("before") < F.col("blocks") * MOST_REPEATS).select(
-        "slot", "place", (F.col("before") % F.col("blocks")).alias("block")
+    def words_of(copy: Column) -> Column:
+        """Words that the mix takes of one copy, the first being copy 0."""
+        return F.greatest(F.lit(0), F.least(F.col("size"), F.col("goal") - F.col("begin") - copy * F.col("source_size")))
+
+    def slot(copy: Column) -> Column:
+        reached = F.col("begin") + copy * F.col("source_size") + F.col("offset") * words_of(copy)
+        return F.floor(reached / F.col("goal") * sum(map(round, wanted))).cast("long")
+
+    copies = F.filter(F.array(*(F.lit(k).cast("long") for k in range(MOST_REPEATS))), lambda copy: words_of(copy) > 0)
+    return laid.select(
+        "row.*",
+        "size",
+        "source_size",
+        "target",
+        sum((words_of(F.lit(k)) for k in range(MOST_REPEATS)), F.lit(0)).cast("long").alias("taken"),
+        F.size(copies).cast("long").alias("copies"),
+        F.transform(copies, slot).alias("slots"),
     )
