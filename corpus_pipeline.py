@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm import secret_ledger, sequence_packing, shingle_groups, source_mix, toxic_lexicon
@@ -47,12 +47,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its target share of the words.
 
-    A document comes as often as the mix takes the block in which it begins, at most three times.
+    A document comes as often as the mix begins it, at most three times.  The rows are in the
+    order of the mix, which keeps the copies of a document apart and every stretch balanced.
     """
-    copies = source_mix.mix_sources(spark, docs, ["doc_id"]).where(F.col("copies") > 0)
-    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
+    mixed = source_mix.mix_sources(spark, docs.select(key.alias("key"), "text", "source"), ["key"])
+    slots = mixed.groupBy("key").agg(F.collect_list("slots").alias("slots"))
+    # rows with the same key share out its lists of slots, one list each
+    same = Window.partitionBy("key").orderBy(F.lit(1))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).withColumn("number", F.row_number().over(same))
+    taken = rows.join(slots, "key").select("key", "row", F.explode(F.element_at("slots", F.col("number"))).alias("slot"))
+    return taken.orderBy("slot", "key").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
