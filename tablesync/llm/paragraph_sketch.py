@@ -13,31 +13,76 @@ import base64
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from .texts import mix
 
-#: Paragraphs are lines; a longer line counts as pieces of this many characters.
-PARAGRAPH_CHARS = 128
+#: Paragraphs are lines; a line of this many characters or more counts as several pieces.
+CUT_FROM = 30
+#: A piece ends where a hash of the last characters is lower than at this many places on either side.
+REACH = 6
+#: Longest piece, for text that repeats itself.
+PIECE_CHARS = 128
+#: Characters cut at once; a longer single text is still taken whole.
+CHUNK_CHARS = 1 << 20
 #: Each digest lies in one cell of each row of the table.
 ROWS, CELLS = 3, 8
 
 
+def _pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the pieces of some texts, and the position of the text each belongs to."""
+    # line ends are widened so that no cut depends on another line
+    gap = "\n" * REACH
+    wide = [text.replace("\n", gap) + gap for text in texts]
+    codes = np.frombuffer((gap + "".join(wide)).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    inside = codes != 10
+    begins, ends = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1, np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    if not len(begins):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+
+    rolled = codes * np.uint32(0x9E3779B1)
+    for back, factor in enumerate((0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F), 1):
+        rolled[back:] += codes[:-back] * np.uint32(factor)
+    rolled = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    rolled = np.where(inside, rolled ^ (rolled >> np.uint32(13)), np.uint32(0xFFFFFFFF))
+    lowest = rolled
+    for step in (1, 2, 2):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    middle = rolled[REACH:-REACH]
+    cuts = np.flatnonzero((middle < lowest[: len(middle)]) & (middle < lowest[REACH + 1 :])) + REACH + 1
+    line = np.searchsorted(begins, cuts, side="right") - 1
+    cuts = cuts[(cuts < ends[line]) & (ends[line] - begins[line] >= CUT_FROM)]
+
+    starts = np.sort(np.concatenate([begins, cuts]))
+    stops = np.minimum(np.append(starts[1:], len(codes)), ends[np.searchsorted(begins, starts, side="right") - 1])
+    parts = -(-(stops - starts) // PIECE_CHARS)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, stops = np.repeat(starts, parts) + number * PIECE_CHARS, np.repeat(stops, parts)
+    sizes = np.minimum(stops - starts, PIECE_CHARS)
+
+    place = np.arange(len(codes)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(codes)]])))
+    values = np.where(inside, mix(codes.astype(np.uint64) + (place.astype(np.uint64) + np.uint64(1) << np.uint64(32))), np.uint64(0))
+    digests = mix(np.add.reduceat(values, starts) + sizes.astype(np.uint64))
+    return np.searchsorted(np.cumsum([len(text) for text in wide]) + REACH, starts, side="right"), digests
+
+
 def paragraph_digests(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Digests of all paragraphs and the position of the text each belongs to.
 
-    The second of two equal paragraphs in a text has another digest than the first, and so
+    Long lines are cut where their content says so, so an edit changes only the pieces around
+    it.  The second of two equal paragraphs in a text has another digest than the first, and so
     on.  Null and empty texts have no paragraphs.
     """
-    owners, digests = [], []
-    for owner, text in enumerate(texts):
-        for line in (text or "").split("\n"):
-            for at in range(0, len(line), PARAGRAPH_CHARS):
-                owners.append(owner)
-                digests.append(xxhash.xxh3_64_intdigest(line[at : at + PARAGRAPH_CHARS].encode("utf-8", "surrogatepass")))
-    owners, digests = np.array(owners, dtype=np.int64), np.array(digests, dtype=np.uint64)
+    texts = [text or "" for text in texts]
+    found, first, size = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))], 0, 0
+    for last, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= CHUNK_CHARS or last == len(texts):
+            owners, digests = _pieces(texts[first:last])
+            found.append((owners + first, digests))
+            first, size = last, 0
+    owners, digests = (np.concatenate(some) for some in zip(*found, strict=True))
     order = np.lexsort((digests, owners))
     owners, digests = owners[order], digests[order]
     if len(digests):
