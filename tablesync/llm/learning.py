@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(rows: DataFrame, label: str, key: Column, most: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, label: str, key: Column, most: int, salt: str = "sample") -> DataFrame:
     """About ``most`` rows of each value of ``label``, or all where there are fewer.
 
     Rows are picked by a hash of ``key``, so the same table gives the same sample.
+    To sample a sample, use another ``salt``, or its rows are all picked again.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    luck = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    luck = F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1 << 30)) / float(1 << 30)
     share = F.lit(1.0)
     for value, count in counts.items():
         share = F.when(F.col(label).eqNullSafe(F.lit(value)), most / count).otherwise(share)

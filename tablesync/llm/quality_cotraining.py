@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .learning import bounded_sample, fit_logistic, probability
 from .texts import ngram_presence
 
-NGRAMS, BITS = (1, 2, 3), 12
+NGRAMS, BITS = (1, 2, 3), 13
 #: Hashed source and language names; the other metadata features are measurements.
 NAMES = 32
 ROUNDS = 5
@@ -73,8 +73,8 @@ def fit_quality(
     text: str = "text",
     source: str = "source",
     lang: str = "lang",
-    per_label: int = 600,
-    unlabelled: int = 1200,
+    per_label: int = 1000,
+    unlabelled: int = 3000,
 ) -> QualityModel | None:
     """Train on about ``per_label`` rows of each quality (0 or 1) and ``unlabelled`` rows where it is null.
 
@@ -83,8 +83,8 @@ def fit_quality(
     rows = docs.select(
         *(F.col(c).alias(n) for c, n in ((text, "text"), (source, "source"), (lang, "lang"), (quality, "quality"))), key.alias("key")
     )
-    known = bounded_sample(rows.where(F.col("quality").isin(0, 1)), "quality", F.col("key"), per_label)
-    pool = bounded_sample(rows.where(F.col("quality").isNull()), "quality", F.col("key"), unlabelled)
+    known = bounded_sample(rows.where(F.col("quality").isin(0, 1)), "quality", F.col("key"), per_label, "training")
+    pool = bounded_sample(rows.where(F.col("quality").isNull()), "quality", F.col("key"), unlabelled, "training")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
