@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.tables import FolderTables
 from . import (
+    filter_audit,
     language_kernel,
     quality_cotraining,
     secret_ledger,
@@ -119,3 +120,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source in every order of application."""
+    tables = FolderTables(spark, folder)
+    return filter_audit.audit_filters(tables("documents"), tables("labels"))
