@@ -16,6 +16,7 @@ from ..sources.tables import FolderTables
 from . import (
     filter_audit,
     language_kernel,
+    language_model,
     quality_cotraining,
     secret_ledger,
     sequence_packing,
@@ -126,3 +127,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source in every order of application."""
     tables = FolderTables(spark, folder)
     return filter_audit.audit_filters(tables("documents"), tables("labels"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 likelihood of every document, learned from six sevenths of them; ``held_out`` marks the rest."""
+    docs = FolderTables(spark, folder)("documents").withColumn("held_out", F.coalesce(part_of("doc_id", 7) == 2, F.lit(False)))
+    return language_model.score_documents(spark, docs, F.col("held_out"), ["doc_id", "held_out"], F.col("doc_id"))

@@ -29,7 +29,7 @@ HOMOGLYPHS = dict(zip("абвгеёзикмнорстухіјѕԁԛԝһӏαβγ
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 #: Harmless phrases that hold a term of the lexicon.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown", "sore loser")
-#: Lengths of the word beginnings that can become lexicon terms; shorter words count whole.
+#: Lengths of the word beginnings that can become lexicon terms; shorter words count whole, with the space after them.
 STEMS = range(4, 13)
 #: Scores from here on count as toxic.
 TOXIC_FROM = 0.7
@@ -74,10 +74,12 @@ class Lexicon:
             for term, weight in self.weights.items():
                 self._automaton.add_word(f" {term}", weight)
             for phrase in self.exceptions:
-                self._automaton.add_word(f" {phrase}", 0.0)
+                self._automaton.add_word(f" {phrase.replace(' ', '  ')}", 0.0)
             self._automaton.make_automaton()
         folded = fold(text)
-        total = sum(weight for _, weight in self._automaton.iter_long(folded)) if len(self._automaton) else 0.0
+        # two spaces between words, so that one match can end and the next begin there
+        spaced = folded.replace(" ", "  ")
+        total = sum(weight for _, weight in self._automaton.iter_long(spaced)) if len(self._automaton) else 0.0
         return float(np.log1p(100 * total / (folded.count(" ") + 20)))
 
 
@@ -88,6 +90,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             words = set(fold(text).split())
             terms = {word[:n] for word in words for n in STEMS if n <= len(word)}
+            terms |= {f"{word} " for word in words if len(word) < STEMS.start}
             every.update(terms)
             if label:
                 toxic.update(terms)
@@ -109,7 +112,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from about ``per_label`` rows of each label (0 or 1).
 
-    A term needs a log-likelihood ratio of ``least_evidence`` for its tie with toxic texts,
+    A term is in more than twice as large a share of toxic texts as of others, however many
+    there are of each.  It needs a log-likelihood ratio of ``least_evidence`` for its tie with toxic texts,
     and a fiftieth of the strongest term's, which keeps out words that merely stand beside
     toxic ones; at most ``terms`` are kept, the best first.  Rows with a null label are not used.
     """
@@ -120,12 +124,13 @@ def learn_lexicon(
     if not bad or not good:
         return Lexicon({})
     a, n = F.col("toxic"), F.col("texts")
+    more_often = a / bad > 2 * (n - a) / good
     expected = n * (bad / (bad + good))
     ratio = 2 * (a * F.log(a / expected) + F.when(n > a, (n - a) * F.log((n - a) / (n - expected))).otherwise(0.0))
     found = (
         sample.mapInArrow(_term_counts, "term string, toxic long, texts long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((a > 2) & (a > 2 * expected))
+        .where((a > 2) & more_often)
         .withColumn("evidence", ratio)
         .where(F.col("evidence") >= least_evidence)
         .orderBy(F.col("evidence").desc(), "term").limit(terms).collect()
