@@ -187,8 +187,11 @@ def newest_text(update: Column, rule: str) -> Column:
 
     Timestamps are wall-clock times of the session's zone; a fractional number under the
     ``int`` rule is rounded down, so its row is read again rather than lost.
+    A NaN is no progress and never becomes the mark.
     """
     newest = F.max(update)
+    if rule in ("int", "double"):
+        newest = F.max(F.when(~F.isnan(update.cast("double")), update))
     if rule in ("timestamp", "day", "month"):
         text = newest.cast("timestamp_ntz").cast("string")
         return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))

@@ -114,6 +114,36 @@ def reconcile(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return per_key.select(key.lower(), status.alias("status"), "source_rows", "target_rows")
 
 
+def differing_partitions(source: DataFrame, target: DataFrame, partition_col: str) -> DataFrame:
+    """Compare two tables partition by partition: rows of each, and whether they are the same.
+
+    A partition is the same when both tables hold the same rows for it equally
+    often, over all of ``source``'s columns (NULL equal to NULL, empty partition
+    text as NULL).  Each row adds two 64-bit hashes to its partition's sums, or
+    takes them off again, so neither the order of rows nor their file matters,
+    and only one small row per partition and task is shuffled.
+    """
+    partition = empty_as_null(F.col(partition_col))
+    columns = [partition if c == partition_col else F.col(c) for c in source.columns]
+    # Spark's hash skips NULLs, so which values are NULL is hashed as well
+    content = [*columns, *[c.isNull() for c in columns]]
+
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(
+            partition.alias(partition_col), F.lit(sign).alias("__side"),
+            *[(F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)") * sign).alias(f"__h{seed}") for seed in (1, 2)],
+        )
+
+    both = hashed(source, 1).unionByName(hashed(target, -1))
+    compared = both.groupBy(partition_col).agg(
+        F.count_if(F.col("__side") == 1).alias("source_rows"),
+        F.count_if(F.col("__side") == -1).alias("target_rows"),
+        (F.sum("__h1") == 0).alias("__same1"), (F.sum("__h2") == 0).alias("__same2"),
+    )
+    same = F.col("__same1") & F.col("__same2") & (F.col("source_rows") == F.col("target_rows"))
+    return compared.select(partition_col, "source_rows", "target_rows", same.alias("same"))
+
+
 def rows_missing_from(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows with no equal row in ``table`` over their columns (names case-insensitive,
     NULL equal to NULL); repeats kept."""

@@ -2,9 +2,9 @@
 
 All jobs are validated before the first one runs, so an invalid setting or an
 unreadable stored mark can never surface after another job has already
-written.  Jobs then run in
-job-name order; each writes its target by its mode and advances its own mark
-after its write.  The report has one row per job: ``loaded`` with the number
+written.  Jobs then run in job-name order; each writes its target by its mode
+and advances its own mark after its write.  Stored marks are read without the
+spaces around them.  The report has one row per job: ``loaded`` with the number
 of source rows the job selected, or ``rejected`` with no count.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablesync.functions.marks import MarkError, parse_mark
-from tablesync.plans.settings import job_from_row, rejection_reason
+from tablesync.plans.settings import SettingsError, job_from_row, rejection_reason
 from tablesync.plans.sync import SyncRun
 from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import TargetTable
@@ -30,9 +30,12 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _mark_problem(row: dict, marks: MarkStore) -> str | None:
-    """``mark`` when an incremental job's stored mark cannot be read by its rule."""
-    job = job_from_row(row)
+def _late_problem(row: dict, marks: MarkStore) -> str | None:
+    """Why a job with well-formed settings cannot run: blank column names, or a mark its rule cannot read."""
+    try:
+        job = job_from_row(row).validate()
+    except SettingsError:
+        return "columns"
     if job.mode != "incremental" or not job.mark_name:
         return None
     try:
@@ -57,8 +60,8 @@ def run_configured_jobs(
     a sample of its shaped batch so that a missing table can be created.
     """
     rows = [r.asDict() for r in jobs.orderBy("job_name").collect()]
-    checked = [(row, rejection_reason(row) or _mark_problem(row, marks)) for row in rows]
-    runnable = {row["job_name"]: job_from_row(row).validate() for row, reason in checked if reason is None}
+    checked = [(row, rejection_reason(row) or _late_problem(row, marks)) for row in rows]
+    runnable = {row["job_name"]: job_from_row(row) for row, reason in checked if reason is None}
     report = []
     for row, reason in checked:
         if reason is not None:
@@ -67,7 +70,7 @@ def run_configured_jobs(
         job = runnable[row["job_name"]]
         source = sources(row["source_table"])
         target = targets(row["target_table"], job, source)
-        run = SyncRun(spark, job, source, target, staging_root, marks, mark_scope=job.name)
+        run = SyncRun(spark, job, source, target, staging_root, marks, mark_scope=job.name, trim_mark=True)
         result = run.run()
         report.append((job.name, "loaded", result.batch_rows))
     return spark.createDataFrame(report, REPORT_SCHEMA)

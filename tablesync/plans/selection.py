@@ -23,7 +23,7 @@ from tablesync.functions.marks import (
 from tablesync.plans.common import audit_rows, stored_mark, tables
 from tablesync.sources.extract import full_extract as extract_all
 from tablesync.sources.extract import lowercase_columns, select_newer
-from tablesync.sources.jdbc import extract_in_slices
+from tablesync.sources.jdbc import extract_balanced, extract_in_slices
 
 # ------------------------------------------------------------------ rules
 
@@ -254,6 +254,11 @@ def parallel_range_extract(
 PARALLEL_RANGE_EXTRACT_SQL = "SELECT * FROM audit_source"
 
 
+def balanced_range_extract(spark: SparkSession, data_dir: str, slices: int = 16) -> DataFrame:
+    """The whole audit source in id ranges of about equal row count; ``slice`` numbers the range."""
+    return extract_balanced(tables(spark, data_dir)("audit_source"), "AUDIT_ID", slices)
+
+
 def preview_first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A repeatable preview: the first ``n`` audit source rows by id, then time."""
     source = tables(spark, data_dir)("audit_source")

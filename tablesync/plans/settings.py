@@ -17,13 +17,13 @@ class SettingsError(ValueError):
     """A job's settings are invalid; nothing of the job may run."""
 
 
-def _blank(value: str | None) -> bool:
-    return value is None or not value.strip()
+#: Characters around a column name that do not belong to it.
+SPACES = " \t\r\n"
 
 
 def key_columns(text: str | None) -> list[str]:
     """The non-blank column names of a comma-separated key."""
-    return [name.strip() for name in (text or "").split(",") if name.strip()]
+    return [name.strip(SPACES) for name in (text or "").split(",") if name.strip(SPACES)]
 
 
 @dataclass
@@ -34,8 +34,10 @@ class SyncJob:
     row).  With ``partition_col`` the target is partitioned: incremental runs
     upsert by ``keys``, full runs reload the partitions the batch covers.
     Without it, incremental runs append and keep the newest rows (per
-    ``group_by`` when given, else exactly one per key) and full runs replace
-    the table.
+    ``group_by`` when given, else exactly one per key, or every row of a job
+    with neither) and full runs replace the table.  With ``add_columns`` the
+    table gains the columns that the source has gained; columns that the source
+    has lost stay, and hold NULL in new rows.
     """
 
     name: str
@@ -52,6 +54,7 @@ class SyncJob:
     group_by: str | None = None
     storage_format: str = "parquet"
     dedupe_batch: bool = False
+    add_columns: bool = False
 
     def validate(self) -> SyncJob:
         if self.rule not in RULES:
@@ -59,12 +62,10 @@ class SyncJob:
         if self.mode not in ("incremental", "full"):
             raise SettingsError(f"{self.name}: mode must be incremental or full, not {self.mode!r}")
         if self.partition_col is not None:
-            if _blank(self.partition_col) or not self.keys:
+            if not self.partition_col or not self.keys:
                 raise SettingsError(f"{self.name}: a partitioned target needs a key and a partition column")
-        if self.mode == "incremental" and _blank(self.update_col):
+        if self.mode == "incremental" and not self.update_col:
             raise SettingsError(f"{self.name}: an incremental job needs an update column")
-        if self.partition_col is None and self.mode == "incremental" and not (self.keys or self.group_by):
-            raise SettingsError(f"{self.name}: keeping the latest rows needs a key or a group column")
         return self
 
 
@@ -76,29 +77,29 @@ def rejection_reason(row: dict) -> str | None:
         value = row.get(flag)
         if value is None or value.lower() not in FLAG_VALUES:
             return flag
-    if row["partition_flag"].lower() == "true" and (not key_columns(row.get("primary_key")) or _blank(row.get("partition_column"))):
+    if row["partition_flag"].lower() == "true" and (not key_columns(row.get("primary_key")) or not row.get("partition_column")):
         return "partition_settings"
-    if row["overwrite_flag"].lower() == "false" and _blank(row.get("update_column")):
+    if row["overwrite_flag"].lower() == "false" and not row.get("update_column"):
         return "update_column"
     return None
 
 
 def rejection_reason_column():
     """:func:`rejection_reason` as a column expression over a jobs table."""
-    def blank(name):
-        return F.coalesce(F.trim(F.col(name)) == "", F.lit(True))
+    def empty(name):
+        return F.coalesce(F.col(name) == "", F.lit(True))
 
     def bad_flag(name):
         return ~F.coalesce(F.lower(F.col(name)).isin(*FLAG_VALUES), F.lit(False))
 
-    named = F.exists(F.split("primary_key", ","), lambda name: F.trim(name) != "")
+    named = F.exists(F.split("primary_key", ","), lambda name: F.trim(name, F.lit(SPACES)) != "")
     no_key = ~F.coalesce(named, F.lit(False))
     return (
         F.when(~F.coalesce(F.col("selection_rule").isin(*RULES), F.lit(False)), "selection_rule")
         .when(bad_flag("overwrite_flag"), "overwrite_flag")
         .when(bad_flag("partition_flag"), "partition_flag")
-        .when((F.lower("partition_flag") == "true") & (no_key | blank("partition_column")), "partition_settings")
-        .when((F.lower("overwrite_flag") == "false") & blank("update_column"), "update_column")
+        .when((F.lower("partition_flag") == "true") & (no_key | empty("partition_column")), "partition_settings")
+        .when((F.lower("overwrite_flag") == "false") & empty("update_column"), "update_column")
     )
 
 
@@ -120,14 +121,14 @@ def job_from_row(row: dict, group_by_key: bool = True) -> SyncJob:
     partition_col = row.get("partition_column") if partitioned else None
     group_by = None
     if not partitioned and not overwrite and not (group_by_key and keys):
-        group_by = row.get("partition_column")
+        group_by = (row.get("partition_column") or "").strip(SPACES) or None
     return SyncJob(
         name=row["job_name"],
         source_table=row["source_table"],
         target_table=row["target_table"],
         mode="full" if overwrite else "incremental",
         keys=keys,
-        partition_col=partition_col.strip() if partition_col else None,
+        partition_col=partition_col.strip(SPACES) if partition_col else None,
         update_col=(row.get("update_column") or None),
         rule=row["selection_rule"],
         select=row.get("select_columns"),

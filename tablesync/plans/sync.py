@@ -11,15 +11,16 @@ Life of a run:
    every later step sees the same rows and partition values.
 4. Stage the rows that stay in the partitions the load touches, reading only
    those partitions of the target.
-5. Publish: note in the target's journal that publishing begins, overwrite the
-   touched partitions with both staged parts and clear those left empty, or
-   overwrite an unpartitioned table.  Refresh.
-6. Store the new mark, never moving it backwards, and close the journal entry.
+5. Publish: note in the target's journal that publishing begins, write both
+   staged parts to new partition folders and switch the touched partitions to
+   them, or overwrite an unpartitioned table.  Refresh.
+6. Store the new mark, never moving it backwards, and remove the journal entry.
 
 A run that stops before it publishes has changed nothing; the next one stages
 again from the source and target as they are then.  A run that stops later is
 finished by the next run on its target before anything else is written there,
-so no job's rows are lost.  All jobs of a target share one staging root and do
+so no job's rows are lost, unless :meth:`SyncRun.undo_stopped` takes back what
+it had published.  All jobs of a target share one staging root and do
 not run at the same time.
 """
 
@@ -38,7 +39,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.marks import format_mark, mark_literal, newest_text, parse_mark
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, apply_transform
-from tablesync.plans.settings import SyncJob
+from tablesync.plans.settings import SPACES, SyncJob
 from tablesync.session import list_names, path_exists, read_text, remove_staged, write_text_new
 from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import TargetTable
@@ -73,6 +74,7 @@ class SyncRun:
         mark_scope: str | None = None,
         until: datetime | None = None,
         mark_after: datetime | None = None,
+        trim_mark: bool = False,
     ):
         self.spark = spark
         self.job = job.validate()
@@ -82,9 +84,11 @@ class SyncRun:
         self.mark_scope = mark_scope
         self.until = until
         self.mark_after = mark_after
+        self.trim_mark = trim_mark
         self.target_dir = f"{staging_root.rstrip('/')}/{target.name}"
         self.run_dir = f"{self.target_dir}/{job.name}"
         self.journal = f"{self.target_dir}/publishing"
+        self._entries: set[str] = set()
         self._read_mark()
 
     def _read_mark(self) -> None:
@@ -92,6 +96,8 @@ class SyncRun:
         self.mark_text = None
         if incremental and self.job.mark_name and self.marks is not None:
             self.mark_text = self.marks.read(self.job.mark_name, self.mark_scope)
+            if self.trim_mark and self.mark_text is not None:
+                self.mark_text = self.mark_text.strip(SPACES)
         self.mark_value = parse_mark(self.mark_text, self.job.rule) if incremental else None
 
     # ------------------------------------------------------------ extract
@@ -113,6 +119,8 @@ class SyncRun:
         batch = apply_transform(self.spark, batch, job.transform)
         if job.dedupe_batch:
             batch = merge.keep_one_latest(batch, job.keys, job.update_col.lower())
+        if job.add_columns:
+            self.target.add_columns(batch.schema)
         batch = align_to_schema(batch, self.target.schema)
         if job.partition_col:
             batch = merge.with_normalized_partition(batch, job.partition_col)
@@ -151,8 +159,11 @@ class SyncRun:
             rows = merge.purge(stored.where(merge.in_partitions(F.col(p), kept)), keys, job.keys)
         elif job.mode == "incremental" and job.group_by:
             rows = merge.keep_latest(stored.unionByName(batch), job.group_by, job.update_col.lower())
-        elif job.mode == "incremental":
+        elif job.mode == "incremental" and job.keys:
             rows = merge.merge_keep_latest(stored, batch, job.keys, job.update_col.lower())
+        elif job.mode == "incremental":
+            # written over the table as a whole, so that publishing twice adds nothing twice
+            rows = stored.unionByName(batch)
         if rows is not None:
             rows.write.parquet(f"{attempt}/rows")
         batch_rows, newest = self._batch_stats(raw)
@@ -197,6 +208,7 @@ class SyncRun:
         entry = f"{self.journal}/{attempt.rsplit('/', 1)[-1]}"
         if not path_exists(self.spark, entry):
             write_text_new(self.spark, entry, attempt)
+            self._entries.add(entry)
         parts = [self.spark.read.parquet(f"{attempt}/{part}") for part in info["parts"]]
         rows = reduce(DataFrame.unionByName, parts)
         emptied: list = []
@@ -205,7 +217,7 @@ class SyncRun:
             if partitions is not None:
                 touched = [v for v in touched if v in partitions]
                 rows = rows.where(merge.in_partitions(F.col(self.target.partition_col), touched))
-            emptied = self.target.overwrite_partitions(rows, touched)
+            emptied = self.target.switch_partitions(rows, touched, label=attempt.rsplit("/", 1)[-1])
         else:
             self.target.overwrite(rows)
         self.target.refresh()
@@ -217,8 +229,24 @@ class SyncRun:
         if info["mark"] is not None and self.marks is not None:
             self.marks.write(info["mark_name"], info["mark"], info["mark_scope"])
         write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "done")
+        entry = f"{self.journal}/{attempt.rsplit('/', 1)[-1]}"
+        if entry in self._entries:
+            remove_staged(self.spark, entry)
         return info["mark"]
 
+    def undo_stopped(self) -> list:
+        """Take back what stopped runs had begun to publish; returns the partitions restored.
+
+        Their marks were not stored, so the next run selects their rows again.
+        """
+        restored: list = []
+        for name in list_names(self.spark, self.journal):
+            attempt = read_text(self.spark, f"{self.journal}/{name}")
+            if self.target.partition_col and not path_exists(self.spark, f"{attempt}/{DONE_MARKER}"):
+                restored += self.target.undo_switch(name)
+                write_text_new(self.spark, f"{attempt}/{DONE_MARKER}", "taken back")
+        return restored
+
     def finish_publishing(self) -> None:
         """Publish again what any job had begun to publish into the target when it stopped."""
         for name in list_names(self.spark, self.journal):

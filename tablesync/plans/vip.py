@@ -10,7 +10,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablesync.functions.dates import seconds_text
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, reshape_vip, stamp_rows
 from tablesync.plans.common import tables, vip_batch
@@ -29,6 +32,28 @@ B AS (
 """
 
 
+#: Table of all membership versions and the period each was valid.
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in ("usrname", "brand", "viplevel", "vipstatus")]
+    + [T.StructField(name, T.TimestampNTZType()) for name in ("valid_from", "valid_to")]
+    + [T.StructField("is_current", T.BooleanType())]
+)
+
+
+def membership_versions(members: DataFrame) -> DataFrame:
+    """Membership rows of the source or the target as versions that begin with the membership's start.
+
+    A start that is no time of the form ``yyyy-MM-dd HH:mm:ss`` gives NULL.
+    """
+    rows = lowercase_columns(members)
+    start = F.col("vipstartdate")
+    if not isinstance(rows.schema["vipstartdate"].dataType, T.StringType):
+        start = seconds_text(start)
+    valid = F.when(start.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), start.try_cast("timestamp_ntz"))
+    return rows.select("id", "usrname", "brand", "viplevel", "vipstatus", valid.alias("valid_from"))
+
+
 def cast_transform_vip_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole VIP source reshaped into the target's column order and types."""
     return reshape_vip(tables(spark, data_dir)("vip_source"))

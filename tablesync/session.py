@@ -71,6 +71,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _path(spark, path)
     stream = fs.open(jpath)

@@ -4,12 +4,20 @@ Targets are external file tables (Parquet or ORC) registered in the catalog
 with a location in shared storage.  Writes go through the catalog so that
 partitions are tracked there:
 
-* partition rewrite: a dynamic-partition ``insertInto`` replaces exactly the
-  partitions present in the rows written; partitions that end up with no rows
-  are cleared one by one with an empty static ``INSERT OVERWRITE ... PARTITION``,
-  because a dynamic overwrite leaves a partition it has no rows for untouched;
+* partition switch: the new version of every touched partition is written to a
+  new folder below ``_versions``, then the catalog is told where each partition
+  lies.  Readers see the old version of a partition or the new one, never half
+  of it, a partition left without rows needs no write job, and a switch can be
+  undone, since the old files stay;
+* partition overwrite in place: a dynamic-partition ``insertInto`` replaces
+  exactly the partitions present in the rows written, for writers that come too
+  often to keep old versions; partitions without rows are switched to an empty
+  folder, because a dynamic overwrite leaves them untouched;
 * whole-table overwrite and append for unpartitioned tables.
 
+Since partitions may lie anywhere, tables are read through the catalog.
+:meth:`TargetTable.unused_versions` lists what no partition uses any more.
+
 ``insertInto`` binds columns by position, so every write first selects the
 table's own columns by name.  The overwrite mode is session-wide; it is set
 around each write and restored afterwards.
@@ -17,15 +25,26 @@ around each write and restored afterwards.
 
 from __future__ import annotations
 
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.session import path_exists, session_conf
+from tablesync.session import list_names, make_folder, path_exists, session_conf
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+VERSIONS = "_versions"
+#: Folder name of the partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Characters that folder names hold as % and two hexadecimal digits, besides control characters.
+UNSAFE = frozenset("\"#%'*/:=?\\\x7f{[]^")
+#: Catalog statements sent at the same time; each is short and waits for the catalog.
+CATALOG_CALLS = 8
 
 
 def quote_name(name: str) -> str:
@@ -44,6 +63,11 @@ def sql_literal(value) -> str:
     return f"'{text}'"
 
 
+def escape(text: str) -> str:
+    """A partition value as part of a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in UNSAFE or ord(c) < 32 else c for c in text)
+
+
 class TargetTable:
     """A catalog table that sync runs write into."""
 
@@ -124,11 +148,18 @@ class TargetTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    @property
-    def location(self) -> str | None:
+    @cached_property
+    def _details(self) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(self.name)}")
-        found = rows.where(F.col("col_name") == "Location").select("data_type").collect()
-        return found[0][0] if found else None
+        return {r[0]: r[1] for r in rows.where(F.col("col_name").isin("Location", "Provider")).collect()}
+
+    @property
+    def location(self) -> str:
+        return self._details["Location"].rstrip("/")
+
+    @property
+    def storage_format(self) -> str:
+        return self._details["Provider"].lower()
 
     def refresh(self) -> None:
         """Drop cached file listings and metadata of the table.
@@ -138,17 +169,150 @@ class TargetTable:
         """
         self.spark.catalog.refreshTable(self.name)
 
-    def register_partitions(self) -> None:
-        """Register partition folders written outside the catalog, then refresh.
+    def catalog_partitions(self) -> set[str]:
+        """Names (``column=value``, escaped as folders are) of the partitions in the catalog."""
+        return {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()}
 
-        This lists every partition folder of the table, so it is meant for
-        folders that other writers added, not for every load.
+    def partition_folders(self) -> set[str]:
+        """Names of the partition folders in the table's own location."""
+        prefix = f"{self.partition_col}="
+        return {n for n in list_names(self.spark, self.location) if n.startswith(prefix)}
+
+    def register_partitions(self) -> tuple[list, list]:
+        """Register partition folders that the catalog does not know.
+
+        Returns the values of the new partitions and of those in the catalog
+        whose folder has gone, which stay registered and hold no rows.  Known
+        partitions stay where they are.  This lists every partition folder of
+        the table, so it is meant for folders that other writers added or
+        removed, not for every load.
         """
-        if self.partition_columns:
-            location = self.location
-            if location is None or path_exists(self.spark, location):
-                self.spark.catalog.recoverPartitions(self.name)
+        if not self.partition_columns:
+            self.refresh()
+            return [], []
+        folders = {unquote(n): n for n in self.partition_folders()}
+        known = {unquote(n): n for n in self.catalog_partitions()}
+        names = sorted(folders[n] for n in folders.keys() - known.keys())
+        new = self.folder_values(names)
+        self.add_partitions({v: f"{self.location}/{n}" for v, n in zip(new, names, strict=True)})
+        gone = known.keys() - folders.keys()
+        for version in self.versions() if gone else []:
+            gone -= {unquote(n) for n in list_names(self.spark, f"{self.location}/{VERSIONS}/{version}")}
         self.refresh()
+        return new, self.folder_values(sorted(known[n] for n in gone))
+
+    def folder_values(self, names: list[str]) -> list:
+        """Partition values of folder names such as ``day=2017-03-01``."""
+        texts = [unquote(n.split("=", 1)[1]) for n in names]
+        return self.partition_values([None if t == NULL_PARTITION else t for t in texts])
+
+    def add_columns(self, schema: T.StructType) -> list[str]:
+        """Add the columns of ``schema`` that the table lacks; stored rows hold NULL there."""
+        known = {f.name.lower() for f in self.schema.fields}
+        new = [f for f in schema.fields if f.name.lower() not in known]
+        if new:
+            columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {quote_name(self.name)} ADD COLUMNS ({columns})")
+            self._schema = None
+            self.refresh()
+        return [f.name for f in new]
+
+    # ------------------------------------------------------------ partition versions
+
+    def _partition_sql(self, value) -> str:
+        return f"PARTITION ({quote_name(self.partition_col)} = {sql_literal(value)})"
+
+    def add_partitions(self, folders: dict) -> None:
+        if folders:
+            parts = " ".join(f"{self._partition_sql(v)} LOCATION {sql_literal(f)}" for v, f in folders.items())
+            self.spark.sql(f"ALTER TABLE {quote_name(self.name)} ADD IF NOT EXISTS {parts}")
+
+    def _set_locations(self, folders: dict) -> None:
+        """Tell the catalog where partitions lie, adding those it does not know."""
+        known = set(self.folder_values(sorted(self.catalog_partitions())))
+        self.add_partitions({v: f for v, f in folders.items() if v not in known})
+        statements = [
+            f"ALTER TABLE {quote_name(self.name)} {self._partition_sql(v)} SET LOCATION {sql_literal(f)}"
+            for v, f in folders.items()
+            if v in known
+        ]
+        with ThreadPoolExecutor(CATALOG_CALLS) as calls:
+            list(calls.map(self.spark.sql, statements))
+        self.refresh()
+
+    def folder_names(self, values: list) -> dict:
+        """Folder name below which each partition value is written."""
+        return {v: f"{self.partition_col}={NULL_PARTITION if t is None else escape(t)}" for v, t in zip(values, self.partition_texts(values), strict=True)}
+
+    def versions(self) -> list[str]:
+        """Names of all partition versions written so far, oldest first."""
+        return list_names(self.spark, f"{self.location}/{VERSIONS}")
+
+    def switch_partitions(self, rows: DataFrame, touched: list, label: str = "", dealt: bool = False) -> list:
+        """Make each touched partition hold exactly its share of ``rows``, in a new folder.
+
+        Returns the touched partitions that hold no row any more.  ``label``
+        names the switch for :meth:`undo_switch`.  Rows are spread over tasks by
+        size, unless they are ``dealt`` to tasks already.
+        """
+        partition = self.partition_col
+        if partition is None:
+            raise ValueError(f"{self.name} is not partitioned")
+        folder = f"{self.location}/{VERSIONS}/{time.time_ns():020d}-{label or uuid.uuid4().hex[:8]}"
+        ordered = self._ordered(rows) if dealt else self._ordered(rows).hint("rebalance", partition)
+        ordered.write.format(self.storage_format).partitionBy(partition).save(folder)
+        names = sorted(n for n in list_names(self.spark, folder) if n.startswith(f"{partition}="))
+        filled = dict(zip(self.folder_values(names), names, strict=True))
+        emptied = {v: n for v, n in self.folder_names(touched).items() if v not in filled}
+        for name in emptied.values():
+            make_folder(self.spark, f"{folder}/{name}")
+        self._set_locations({v: f"{folder}/{n}" for v, n in (filled | emptied).items()})
+        return list(emptied)
+
+    def undo_switch(self, label: str | None = None) -> list:
+        """Take back the switches named ``label`` (by default the newest switch); returns the partitions.
+
+        Each partition goes back to where it lay before, even if the switch was
+        stopped halfway.  Later switches of the same partitions are lost with it.
+        """
+        versions = self.versions()
+        undone = [v for v in versions if label and v.endswith(f"-{label}")] or versions[-1:] * (label is None)
+        if not undone:
+            return []
+        root = f"{self.location}/{VERSIONS}"
+        prefix = f"{self.partition_col}="
+        open_ = {n for v in undone for n in list_names(self.spark, f"{root}/{v}") if n.startswith(prefix)}
+        before: dict[str, str] = {}
+        for version in reversed([v for v in versions if v < undone[0]]):
+            if len(before) == len(open_):
+                break
+            for name in open_.intersection(list_names(self.spark, f"{root}/{version}")) - before.keys():
+                before[name] = f"{root}/{version}/{name}"
+        for name in open_ - before.keys():
+            before[name] = f"{self.location}/{name}"
+            if not path_exists(self.spark, before[name]):
+                make_folder(self.spark, before[name])
+        names = sorted(before)
+        values = self.folder_values(names)
+        self._set_locations({v: before[n] for v, n in zip(values, names, strict=True)})
+        return values
+
+    def unused_versions(self) -> list[str]:
+        """Folders of old partition versions that the catalog points to no more, for clearing by hand.
+
+        Undoing a switch needs the version before it.
+        """
+        used = {r[0].rsplit("/", 1)[0] for r in self.read().select(F.col("_metadata.file_path")).distinct().collect()}
+        current = {unquote(path[path.index(f"/{VERSIONS}/") :]) for path in used if f"/{VERSIONS}/" in path}
+        found = []
+        for version in self.versions():
+            for name in list_names(self.spark, f"{self.location}/{VERSIONS}/{version}"):
+                folder = f"{self.location}/{VERSIONS}/{version}/{name}"
+                unused = name.startswith(f"{self.partition_col}=") and unquote(f"/{VERSIONS}/{version}/{name}") not in current
+                # a cleared partition may lie in an empty folder
+                if unused and list_names(self.spark, folder):
+                    found.append(folder)
+        return found
 
     # ------------------------------------------------------------ writes
 
@@ -183,32 +347,15 @@ class TargetTable:
         self.clear_partitions(emptied)
         return emptied
 
-    def clear_partition(self, value) -> None:
-        """Leave one partition with no rows (an empty static overwrite)."""
-        self.clear_partitions([value])
-
     def clear_partitions(self, values: list) -> None:
-        """Leave each named partition with no rows, one empty static overwrite each.
-
-        They run one after another: concurrent writes into one table location
-        would share the output committer's temporary folder.
-        """
+        """Leave each named partition with no rows: the catalog points it to an empty folder."""
         if not values:
             return
-        partition = self.partition_col
-        data_fields = [f for f in self.schema.fields if f.name != partition]
-        view = f"tablesync_empty_{uuid.uuid4().hex}"
-        self.spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(view)
-        try:
-            with session_conf(self.spark, {OVERWRITE_MODE: "static"}):
-                for value in values:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {quote_name(self.name)} "
-                        f"PARTITION ({quote_name(partition)} = {sql_literal(value)}) SELECT * FROM {view}"
-                    )
-        finally:
-            self.spark.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(self.name)
+        folder = f"{self.location}/{VERSIONS}/{time.time_ns():020d}-cleared"
+        folders = {v: f"{folder}/{n}" for v, n in self.folder_names(values).items()}
+        for path in folders.values():
+            make_folder(self.spark, path)
+        self._set_locations(folders)
 
     def overwrite_partition(self, value, rows: DataFrame) -> None:
         """Replace one named partition with ``rows``; no rows leaves it empty.
