@@ -199,4 +199,4 @@ def newest_text(update: Column, rule: str) -> Column:
         return F.floor(newest).cast("string")
     if rule == "double":
         return newest.cast("double").cast("string")
-    return newest.cast("string")
+    return F.collate(newest.cast("string"), "UTF8_BINARY")

@@ -10,6 +10,9 @@ from tablesync.functions.marks import INTEGER_TEXT
 # The seven fields of a member line, in file order.
 MEMBER_FIELDS = ("usrname", "id", "brand", "viplevel", "vipstartdate", "vipstatus", "datestamp")
 
+# An optional sign, digits with an optional decimal point, an optional exponent.
+DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # yyyy-MM-dd HH:mm:ss exactly, no fraction.
 SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -35,8 +38,9 @@ def safe_long(text: Column) -> Column:
 
 
 def safe_double(text: Column) -> Column:
-    """The text as a double when Spark can read it as one, else 0.0."""
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    """The text, without spaces, tabs and line breaks around it, as a double when it is a decimal number, else 0.0."""
+    number = F.trim(text, F.lit(" \t\r\n"))
+    return F.coalesce(F.when(number.rlike(DECIMAL_TEXT), number.try_cast("double")), F.lit(0.0))
 
 
 def is_seconds_timestamp(text: Column) -> Column:

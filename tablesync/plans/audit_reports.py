@@ -10,13 +10,14 @@ is one partition value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.dates import normalize_partition_value
 from tablesync.functions.marks import newer_than, parse_mark
 from tablesync.operators import checks, merge
 from tablesync.plans.common import AUDIT_KEY, PARTITION, audit_batch, audit_target, stored_mark, tables
+from tablesync.plans.vip import membership_versions
 
 # The incremental audit batch in SQL: rows past the stored mark, shaped for the target.
 _BATCH_SQL = """
@@ -284,3 +285,56 @@ SELECT * EXCLUDE (m) FROM (
   SELECT *, max(CREATED) OVER (PARTITION BY USERNAME) AS m FROM audit_source)
 WHERE CREATED = m
 """
+
+
+# ------------------------------------------------------------------ summaries and joins
+
+
+def daily_summary(audit: DataFrame) -> DataFrame:
+    """Rows, distinct accounts and newest entry for each day, brand and category of the audit table."""
+    return audit.groupBy(PARTITION, "brand", "category").agg(
+        F.count("*").alias("rows"), F.count_distinct("username").alias("accounts"), F.max("created").alias("newest")
+    )
+
+
+def audit_with_vip_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audit entry with the VIP membership its account held at that time.
+
+    Handles match without outer spaces and with A-Z as a-z.  The newest
+    membership start at or before the entry counts; of several with one start
+    the greatest id, status and level.  Memberships become periods that do not
+    overlap, so each entry meets at most one of them and none is repeated.
+    """
+    t = tables(spark, data_dir)
+
+    def handle(name):
+        return F.translate(F.trim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    members = membership_versions(t("vip_target")).where(F.col("valid_from").isNotNull() & F.col("usrname").isNotNull())
+    best = members.groupBy(handle("usrname").alias("handle"), "valid_from").agg(
+        F.max(F.struct("id", "vipstatus", "viplevel")).alias("vip")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("handle").orderBy("valid_from"))
+    periods = best.withColumn("until", until)
+    entries = t("audit_target").select("audit_id", "username", "created", "category")
+    held = (
+        (handle("username") == F.col("handle")) & (F.col("created") >= F.col("valid_from"))
+        & (F.col("until").isNull() | (F.col("created") < F.col("until")))
+    )
+    return entries.join(periods, held, "left").select(
+        *entries.columns, F.col("vip.id").alias("vip_id"), F.col("valid_from").alias("vip_since"), "vip.vipstatus", "vip.viplevel"
+    )
+
+
+AUDIT_WITH_VIP_STATUS_SQL = """
+WITH V AS (
+  SELECT translate(trim(usrname), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS handle, id, vipstatus, viplevel,
+         TRY_CAST(vipstartdate AS TIMESTAMP) AS since
+  FROM vip_target WHERE regexp_full_match(vipstartdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')),
+A AS (SELECT *, row_number() OVER () AS n, translate(trim(username), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS handle
+      FROM audit_target),
+J AS (SELECT A.*, V.id, V.since, V.vipstatus, V.viplevel,
+        row_number() OVER (PARTITION BY n ORDER BY since DESC NULLS LAST, id DESC, vipstatus DESC NULLS LAST, viplevel DESC NULLS LAST) AS place
+      FROM A LEFT JOIN V ON A.handle = V.handle AND V.since <= A.created)
+SELECT audit_id, username, created, category, id AS vip_id, since AS vip_since, vipstatus, viplevel FROM J WHERE place = 1
+"""

@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from tablesync.functions.marks import MarkError, parse_mark
-from tablesync.plans.settings import SettingsError, job_from_row, rejection_reason
+from tablesync.operators.merge import with_normalized_partition
+from tablesync.operators.transform import apply_transform
+from tablesync.plans.settings import SettingsError, SyncJob, job_from_row, rejection_reason
 from tablesync.plans.sync import SyncRun
 from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import TargetTable
+from tablesync.sources.extract import apply_select_list, lowercase_columns
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -45,6 +48,31 @@ def _late_problem(row: dict, marks: MarkStore) -> str | None:
     return None
 
 
+def create_configured_targets(
+    spark: SparkSession, jobs: DataFrame, sources: Callable[[str], DataFrame], place: Callable[[SyncJob], tuple[str, str]]
+) -> DataFrame:
+    """First run in an empty warehouse: create and fill one table for every valid job.
+
+    Each table has the job's storage format and partitioning and takes the whole
+    source, whatever the stored marks.  ``place`` names the table and its
+    location.  Invalid jobs create nothing.  One row per table: storage_format,
+    partition_column and rows.
+    """
+    valid = [row for row in map(Row.asDict, jobs.orderBy("job_name").collect()) if rejection_reason(row) is None]
+    report = []
+    for job in [job_from_row(row).validate() for row in valid]:
+        batch = lowercase_columns(apply_select_list(spark, sources(job.source_table), job.select))
+        batch = apply_transform(spark, batch, job.transform)
+        partition = job.partition_col.lower() if job.partition_col else None
+        if partition is not None:
+            batch = with_normalized_partition(batch, partition)
+        name, location = place(job)
+        target = TargetTable.create(spark, name, batch.schema, location, partition, job.storage_format)
+        target.append(batch)
+        report.append((job.name, target.storage_format, target.partition_col, target.read().count()))
+    return spark.createDataFrame(report, "job_name string, storage_format string, partition_column string, rows bigint")
+
+
 def run_configured_jobs(
     spark: SparkSession,
     jobs: DataFrame,

@@ -77,6 +77,12 @@ WHERE USRNAME > (SELECT mark_text FROM sync_marks WHERE mark_name = 'vip_name')
 """
 
 
+def since_string_source_order(spark: SparkSession, data_dir: str, mark_name: str = "vip_name") -> DataFrame:
+    """Audit source rows whose handle sorts after a text mark in linguistic order, case ignored."""
+    t = tables(spark, data_dir)
+    return select_newer(t("audit_source"), "USERNAME", "string", stored_mark(t, mark_name), collation="UNICODE_CI")
+
+
 def since_day(spark: SparkSession, data_dir: str, mark_name: str = "audit_day") -> DataFrame:
     """Audit rows from the whole day of the mark onward."""
     t = tables(spark, data_dir)

@@ -37,7 +37,9 @@ class SyncJob:
     ``group_by`` when given, else exactly one per key, or every row of a job
     with neither) and full runs replace the table.  With ``add_columns`` the
     table gains the columns that the source has gained; columns that the source
-    has lost stay, and hold NULL in new rows.
+    has lost stay, and hold NULL in new rows.  ``collation`` names the order in
+    which the source sorts a text update column.  ``keep_record`` keeps what an
+    upsert brought and removed, for :mod:`tablesync.plans.load_records`.
     """
 
     name: str
@@ -55,6 +57,8 @@ class SyncJob:
     storage_format: str = "parquet"
     dedupe_batch: bool = False
     add_columns: bool = False
+    collation: str | None = None
+    keep_record: bool = False
 
     def validate(self) -> SyncJob:
         if self.rule not in RULES:
@@ -66,6 +70,8 @@ class SyncJob:
                 raise SettingsError(f"{self.name}: a partitioned target needs a key and a partition column")
         if self.mode == "incremental" and not self.update_col:
             raise SettingsError(f"{self.name}: an incremental job needs an update column")
+        if self.keep_record and (self.mode != "incremental" or self.partition_col is None):
+            raise SettingsError(f"{self.name}: only an upsert into a partitioned target keeps a record")
         return self
 
 

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.marks import format_mark, mark_literal, newest_text, parse_mark
@@ -58,6 +58,7 @@ class SyncResult:
     new_mark: str | None
     resumed: bool
     run_dir: str
+    attempt: str
 
 
 class SyncRun:
@@ -106,7 +107,7 @@ class SyncRun:
         """Source rows this run loads: past the mark (and up to ``until``)."""
         if self.job.mode == "full":
             return self.source
-        rows = select_newer(self.source, self.job.update_col, self.job.rule, self.mark_text)
+        rows = select_newer(self.source, self.job.update_col, self.job.rule, self.mark_text, self.job.collation)
         if self.until is not None:
             column = resolve_column(self.source, self.job.update_col)
             rows = rows.where(F.col(column) <= mark_literal(self.until, "timestamp"))
@@ -156,7 +157,10 @@ class SyncRun:
             touched = [r["text"] for r in found]
             # a full load replaces the partitions it fills, so their rows are not even read
             kept = [r[p] for r in found if job.mode == "incremental" or not r["filled"]]
-            rows = merge.purge(stored.where(merge.in_partitions(F.col(p), kept)), keys, job.keys)
+            held = stored.where(merge.in_partitions(F.col(p), kept))
+            rows = merge.purge(held, keys, job.keys)
+            if job.keep_record:
+                held.join(keys, on=job.keys, how="left_semi").select(*stored.columns).write.parquet(f"{attempt}/removed")
         elif job.mode == "incremental" and job.group_by:
             rows = merge.keep_latest(stored.unionByName(batch), job.group_by, job.update_col.lower())
         elif job.mode == "incremental" and job.keys:
@@ -183,16 +187,23 @@ class SyncRun:
         if not self.job.update_col:
             return raw.count(), None
         column = resolve_column(raw, self.job.update_col)
-        stats = raw.agg(F.count(F.lit(1)), newest_text(F.col(column), self.job.rule)).first()
+        stats = raw.agg(F.count(F.lit(1)), newest_text(self._sorted(F.col(column)), self.job.rule)).first()
         return stats[0], stats[1]
 
+    def _sorted(self, update: Column) -> Column:
+        """The update column in the order its source sorts text."""
+        return F.collate(update, self.job.collation) if self.job.collation and self.job.rule == "string" else update
+
     def _mark_candidate(self, newest: str | None) -> str | None:
         job = self.job
         if job.mode != "incremental" or not job.mark_name:
             return None
         if self.mark_after is not None:
             return format_mark(self.mark_after, "timestamp")
-        if newest is None or self.mark_value is not None and parse_mark(newest, job.rule) <= self.mark_value:
+        if newest is None:
+            return None
+        # in a collation, all selected rows are past the mark, whatever their code points
+        if self.mark_value is not None and not job.collation and parse_mark(newest, job.rule) <= self.mark_value:
             return None
         return newest
 
@@ -266,7 +277,7 @@ class SyncRun:
         emptied = self.publish(attempt)
         new_mark = self.commit_mark(attempt)
         info = json.loads(read_text(self.spark, f"{attempt}/info.json"))
-        for staged in ("raw", "batch", "rows"):
+        for staged in ("raw", "rows") if self.job.keep_record else ("raw", "rows", "batch"):
             remove_staged(self.spark, f"{attempt}/{staged}")
         return SyncResult(
             job=self.job.name,
@@ -277,6 +288,7 @@ class SyncRun:
             new_mark=new_mark if new_mark is not None else self.mark_text,
             resumed=bool(stopped),
             run_dir=self.run_dir,
+            attempt=attempt,
         )
 
 

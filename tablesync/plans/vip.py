@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.functions.dates import seconds_text
+from tablesync.functions.text import safe_double
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, reshape_vip, stamp_rows
 from tablesync.plans.common import tables, vip_batch
@@ -127,6 +128,17 @@ FROM S
 """
 
 
+def safe_to_double_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VIP levels, which the source keeps as text, as numbers; 0 where the text is none."""
+    return tables(spark, data_dir)("vip_source").select("ID", "VIPLEVEL", safe_double(F.col("VIPLEVEL")).alias("level"))
+
+
+SAFE_TO_DOUBLE_LEVELS_SQL = """
+SELECT ID, VIPLEVEL, coalesce(CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE) END, 0.0) AS level
+FROM (SELECT ID, VIPLEVEL, regexp_replace(VIPLEVEL, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t FROM vip_source)
+"""
+
+
 def parse_vip_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw member lines parsed into the seven member columns."""
     return parse_member_lines(tables(spark, data_dir)("vip_member_lines"))

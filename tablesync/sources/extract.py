@@ -45,16 +45,22 @@ def full_extract(spark: SparkSession, source: DataFrame, select: str | None = No
     return lowercase_columns(apply_select_list(spark, source, select))
 
 
-def select_newer(source: DataFrame, update_column: str, rule: str, mark_text: str | None) -> DataFrame:
+def select_newer(
+    source: DataFrame, update_column: str, rule: str, mark_text: str | None, collation: str | None = None
+) -> DataFrame:
     """Source rows whose update value is strictly past the stored mark by ``rule``.
 
     A missing mark (``None``) selects every row, NULL update values included.
-    A malformed mark raises :class:`MarkError` before anything is read.
+    A malformed mark raises :class:`MarkError` before anything is read.  Text
+    marks compare by code point, or in the order of ``collation``, such as
+    ``UNICODE_CI`` for a source that sorts linguistically and ignores case.
     """
     value = parse_mark(mark_text, rule)
     column = resolve_column(source, update_column)
     if value is None:
         return source
+    if collation is not None and rule == "string":
+        return source.where(F.collate(F.col(column), collation) > F.collate(F.lit(value), collation))
     dtype = source.schema[column].dataType
     update_type = "timestamp" if isinstance(dtype, T.TimestampType) else "number" if isinstance(dtype, T.IntegralType) else None
     return source.where(newer_than(F.col(column), value, rule, update_type))
