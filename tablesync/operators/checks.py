@@ -28,9 +28,31 @@ def batch_landed(result: DataFrame, batch: DataFrame, keys, update_col: str) ->
     return summary.withColumn("passed", F.col("landed_rows") == F.col("batch_rows"))
 
 
-def key_uniqueness(table: DataFrame, keys) -> DataFrame:
-    """One row: all rows, exact distinct non-NULL keys, and whether they are equal."""
+def distinct_whole_numbers(table: DataFrame, key: str) -> DataFrame:
+    """One row: all rows, and the exact number of distinct values of a whole-number column.
+
+    Every run of 32,768 numbers is a bitmap of 4 KB, merged where it is read, so
+    keys that lie close together, such as ascending ids, are never shuffled one
+    by one.  Keys spread far apart are better counted by :func:`key_uniqueness`.
+    """
+    number = F.col(key).cast("bigint")
+    bitmaps = table.groupBy(F.bitmap_bucket_number(number)).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("seen")
+    )
+    return bitmaps.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.bitmap_count("seen")), F.lit(0)).alias("distinct_keys"),
+    )
+
+
+def key_uniqueness(table: DataFrame, keys, dense: bool = False) -> DataFrame:
+    """One row: all rows, exact distinct non-NULL keys, and whether they are equal.
+
+    ``dense`` says that the key is one column of whole numbers that lie close together.
+    """
     keys = key_list(keys)
+    if dense:
+        return distinct_whole_numbers(table, keys[0]).withColumn("unique", F.col("rows") == F.col("distinct_keys"))
     summary = table.agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys")
     )

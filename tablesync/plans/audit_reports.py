@@ -141,7 +141,7 @@ SELECT batch_rows, landed_rows, batch_rows = landed_rows AS passed FROM s
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against exact distinct keys of the audit table."""
-    return checks.key_uniqueness(tables(spark, data_dir)("audit_target"), [AUDIT_KEY])
+    return checks.key_uniqueness(tables(spark, data_dir)("audit_target"), [AUDIT_KEY], dense=True)
 
 
 KEY_UNIQUENESS_CHECK_SQL = """

@@ -40,9 +40,9 @@ from tablesync.functions.marks import format_mark, mark_literal, newest_text, pa
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, apply_transform
 from tablesync.plans.settings import SPACES, SyncJob
-from tablesync.session import list_names, path_exists, read_text, remove_staged, write_text_new
+from tablesync.session import list_names, path_exists, read_text, remove_staged, session_conf, write_text_new
 from tablesync.sinks.marks import MarkStore
-from tablesync.sinks.table import TargetTable
+from tablesync.sinks.table import FEW_KEYS, IN_FILTER, TargetTable
 from tablesync.sources.extract import apply_select_list, lowercase_columns, resolve_column, select_newer
 
 DONE_MARKER = "_DONE"
@@ -150,10 +150,11 @@ class SyncRun:
         if job.partition_col:
             p = job.partition_col
             keys = merge.batch_keys(batch, job.keys)
-            holders = merge.partition_values(stored.select(*job.keys, p).join(keys, on=job.keys, how="left_semi"), p)
+            holders = merge.partition_values(self.target.holding_keys(keys, job.keys), p)
             filled = merge.partition_values(batch, p).withColumn("filled", F.lit(True))
             values = holders.withColumn("filled", F.lit(False)).union(filled).groupBy(p).agg(F.max("filled").alias("filled"))
-            found = values.select(p, F.col(p).cast("string").alias("text"), "filled").collect()
+            with session_conf(spark, {IN_FILTER: str(FEW_KEYS)}):
+                found = values.select(p, F.col(p).cast("string").alias("text"), "filled").collect()
             touched = [r["text"] for r in found]
             # a full load replaces the partitions it fills, so their rows are not even read
             kept = [r[p] for r in found if job.mode == "incremental" or not r["filled"]]

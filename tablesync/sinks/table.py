@@ -25,6 +25,7 @@ around each write and restored afterwards.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +40,11 @@ from tablesync.session import list_names, make_folder, path_exists, session_conf
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 VERSIONS = "_versions"
+#: Parquet setting, completed by a column name, that adds Bloom filters of the column.
+BLOOM_FILTER = "parquet.bloom.filter.enabled#"
+#: Most keys looked up by value, and the Spark setting that lets as many reach the files.
+FEW_KEYS = 2000
+IN_FILTER = "spark.sql.parquet.pushdown.inFilterThreshold"
 #: Folder name of the partition whose value is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: Characters that folder names hold as % and two hexadecimal digits, besides control characters.
@@ -88,10 +94,14 @@ class TargetTable:
         location: str,
         partition_col: str | None = None,
         storage_format: str = "parquet",
+        key_index: str | None = None,
     ) -> TargetTable:
         """Create an external table (and its database) unless it exists.
 
         The partition column is placed last, as file tables store it.
+        ``key_index`` names a key column for which every Parquet file written
+        into the table holds a Bloom filter, so that looking up a few keys reads
+        only the parts of files that may hold them.
         """
         if "." in name:
             database = name.split(".")[0]
@@ -101,9 +111,10 @@ class TargetTable:
         if partition_col is not None:
             fields.append(schema[partition_col])
         columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+        options = f" OPTIONS ({sql_literal(BLOOM_FILTER + key_index)} 'true')" if key_index else ""
         partitioned = f" PARTITIONED BY ({quote_name(partition_col)})" if partition_col else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING {storage_format}"
+            f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING {storage_format}{options}"
             f"{partitioned} LOCATION {sql_literal(location)}"
         )
         table = cls(spark, name)
@@ -151,7 +162,8 @@ class TargetTable:
     @cached_property
     def _details(self) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(self.name)}")
-        return {r[0]: r[1] for r in rows.where(F.col("col_name").isin("Location", "Provider")).collect()}
+        wanted = F.col("col_name").isin("Location", "Provider", "Storage Properties")
+        return {r[0]: r[1] for r in rows.where(wanted).collect()}
 
     @property
     def location(self) -> str:
@@ -161,6 +173,25 @@ class TargetTable:
     def storage_format(self) -> str:
         return self._details["Provider"].lower()
 
+    @cached_property
+    def key_index(self) -> str | None:
+        """The key column whose Bloom filters the table's files hold."""
+        found = re.search(re.escape(BLOOM_FILTER) + r"([^=]+)=true", self._details.get("Storage Properties", ""))
+        return found[1] if found else None
+
+    def holding_keys(self, keys: DataFrame, names: list[str]) -> DataFrame:
+        """Key and partition columns of the stored rows whose key is among the distinct ``keys``.
+
+        With an index, up to ``FEW_KEYS`` keys are looked up by value, which skips
+        every part of a file whose value range or Bloom filter rules them out.
+        """
+        stored = self.read().select(*names, self.partition_col)
+        if names == [self.key_index]:
+            few = [r[0] for r in keys.limit(FEW_KEYS + 1).collect()]
+            if len(few) <= FEW_KEYS:
+                return stored.where(F.col(names[0]).isin(few))
+        return stored.join(keys, on=names, how="left_semi")
+
     def refresh(self) -> None:
         """Drop cached file listings and metadata of the table.
 
@@ -260,7 +291,10 @@ class TargetTable:
             raise ValueError(f"{self.name} is not partitioned")
         folder = f"{self.location}/{VERSIONS}/{time.time_ns():020d}-{label or uuid.uuid4().hex[:8]}"
         ordered = self._ordered(rows) if dealt else self._ordered(rows).hint("rebalance", partition)
-        ordered.write.format(self.storage_format).partitionBy(partition).save(folder)
+        writer = ordered.write.format(self.storage_format).partitionBy(partition)
+        if self.key_index:
+            writer = writer.option(BLOOM_FILTER + self.key_index, "true")
+        writer.save(folder)
         names = sorted(n for n in list_names(self.spark, folder) if n.startswith(f"{partition}="))
         filled = dict(zip(self.folder_values(names), names, strict=True))
         emptied = {v: n for v, n in self.folder_names(touched).items() if v not in filled}

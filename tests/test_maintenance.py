@@ -9,7 +9,7 @@ import pytest
 from table_rows import rows
 from pyspark.sql import functions as F
 
-from tablesync.operators.checks import differing_partitions
+from tablesync.operators.checks import differing_partitions, distinct_whole_numbers
 from tablesync.operators.history import add_versions
 from tablesync.operators.merge import merge_keep_latest
 from tablesync.plans.maintenance import compact_partitions, partition_files, repair_partitions
@@ -195,3 +195,28 @@ def test_files_lie_where_the_catalog_says(spark):
     target, root = table_of(spark, DAYS)
     target.clear_partitions(["d1"])
     assert os.listdir(f"{root}/t/day=d1") and target.read().where("day = 'd1'").count() == 0
+
+
+def test_few_keys_are_looked_up_in_bloom_filters(spark):
+    root = new_work_dir(spark, "index")
+    stored = spark.range(0, 40_000, 2).select("id", F.lit(None).cast("string").alias("name"), F.lit(1.0).alias("updated"),
+                                              F.concat(F.lit("d"), (F.col("id") % 10).cast("string")).alias("day"))
+    target = TargetTable.create(spark, f"t_{uuid.uuid4().hex[:10]}.t", stored.schema, f"{root}/t", "day", key_index="id")
+    target.append(stored)
+    target.switch_partitions(stored.where("day = 'd4'"), ["d4"])
+    keys = spark.createDataFrame([(14,), (1001,), (20_008,), (39_999,)], "id long")
+    found = target.holding_keys(keys, ["id"])
+    assert rows(found) == [(14, "d4"), (20_008, "d8")]
+    assert target.read().select("id", "day").join(keys, "id", "left_semi").count() == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    # of five partitions with 4,000 rows each, three hold none of the keys
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * 4_000
+    many = spark.range(3_000).select("id")
+    assert target.holding_keys(many, ["id"]).count() == 1_500
+
+
+def test_distinct_whole_numbers(spark):
+    numbers = [0, 1, -1, 32_767, 32_768, 32_769, -32_768, -32_767, -32_769, 3_000_000_500, None, None, 1, 1, -1]
+    table = spark.createDataFrame([(n,) for n in numbers], "k long")
+    assert tuple(distinct_whole_numbers(table, "k").first()) == (15, 10)
+    assert tuple(distinct_whole_numbers(table.limit(0), "k").first()) == (0, 0)

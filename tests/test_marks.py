@@ -155,3 +155,11 @@ def test_partition_text_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
     assert got == [("2017-03-12", "2017-03-12 02:30:00"), ("2016-12-31", "2016-12-31 23:59:59"), (None, None)]
+
+
+def test_text_marks_in_the_order_of_the_source(spark):
+    names = ["mi'lo", "MI'LO", "mi'lo ", " zz", "mi", "mi9", "mia", "MÍ'lo", "Z", "ä", None, "_z"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    found = {r["name"] for r in select_newer(df, "name", "string", "mi'lo", collation="UNICODE_CI").collect()}
+    # spaces and punctuation come before digits, digits before letters
+    assert found == {"mi'lo ", "mi9", "mia", "MÍ'lo", "Z"}
