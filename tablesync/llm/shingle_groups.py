@@ -4,10 +4,10 @@ Documents link when enough of their distinct word runs are common.  The join nev
 compares a document with all others:
 
 * Equal sets of shingles form one class, however many documents share it.
-* The shingles of a set are dealt by hash into one block more than two linked sets can
-  have differing shingles.  Linked sets therefore agree on a whole block, and the contents
-  of the blocks are the tokens that can bring two classes together.  A passage that
-  many documents share does not, because its shingles lie in blocks with others.
+* All shingles have one common order, the rare ones first.  Linked sets have so much in
+  common that they share one of their first shingles, which are their tokens.  Passages that
+  many documents repeat come last, so they bring nobody together.  The order comes from
+  counts in a table of fixed size; whatever they are, no link is lost.
 * Classes are put into groups of similar ones.  The matrix holds which tokens occur in
   each group.  A class asks only groups with one of its tokens, and a group is opened only
   if the union of its members' shingles covers enough of the asking class.
@@ -20,66 +20,64 @@ another component.  One link joins two components, so their other pairs stay uno
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import new_work_dir, remove_staged
 from .components import connected_components
 from .texts import mix, shingle_sets
 
-#: Classes in a group, and classes that ask it in one task.
+#: Classes in a group, and classes that ask it in one task, at most about so many.
 MEMBERS, ASKS = 512, 256
+#: UTF-8 bytes of a group's texts, and of those that ask it in one task, beyond which they are divided.
+GROUP_BYTES = 8 << 20
 #: Times that every class first asks a single other one.
 ROUNDS = 2
-#: Sets cut into so few blocks also tell which blocks are empty.
-FEW_BLOCKS = 16
+#: Shingles are counted by so many of their first bits.
+COUNTED_BITS = 20
 
 
-@lru_cache(maxsize=8)
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Least set size of each band, and the number of blocks used where a band meets the one below.
+def class_of(shingles: np.ndarray) -> int:
+    """A 64-bit name for a set of shingles."""
+    return int(mix(mix(shingles + np.uint64(17)).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0])
 
-    Sets that link are in the same or in neighbouring bands.
-    """
-    least = [1, 2]
-    while least[-1] < 1 << 40:
-        least.append(max(least[-1] + 1, (least[-1] - 1) * 100 // percent + 1))
-    least = np.array(least)
-    most_apart = (100 - percent) * 2 * (least[1:] - 1) // (100 + percent)
-    return least, most_apart + 1
 
+def rarity_order(texts: DataFrame, words: int) -> np.ndarray:
+    """The place of every cell of shingles in the common order, cells with few shingles first.
 
-@lru_cache(maxsize=512)
-def _cuts(blocks: int) -> np.ndarray:
-    return np.array([(k << 64) // blocks for k in range(1, blocks)], dtype=np.uint64)
+    ``texts`` has one column of texts.  A cell holds the shingles with the same first bits, so
+    the result has the same small size for any number of texts.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0), words):
+                np.add.at(counts, (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "shingles"])
 
+    found = texts.mapInArrow(count, "cell int, shingles long").groupBy("cell").agg(F.sum("shingles").alias("shingles")).toPandas()
+    counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
+    counts[found["cell"]] = found["shingles"]
+    places = np.empty(1 << COUNTED_BITS, dtype=np.uint64)
+    places[np.argsort(counts, kind="stable")] = np.arange(1 << COUNTED_BITS, dtype=np.uint64)
+    return places
 
-def class_of(shingles: np.ndarray) -> int:
-    """A 64-bit name for a set of shingles."""
-    return int(mix(mix(shingles + np.uint64(17)).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0])
 
+def first_shingles(shingles: np.ndarray, places: np.ndarray, percent: int) -> np.ndarray:
+    """The tokens of a set: its first shingles in the common order; two sets that link share one.
 
-def block_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The tokens of a sorted set of shingles; two sets that link have one in common."""
-    if not len(shingles):
-        return np.zeros(0, dtype=np.uint64)
-    least, blocks = size_bands(percent)
-    band = int(np.searchsorted(least, len(shingles), side="right")) - 1
-    sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
-    np.cumsum(mix(shingles), out=sums[1:])
-    found = []
-    for meeting in (band, band + 1):
-        count = int(blocks[meeting])
-        if count > 1:
-            ends = np.r_[0, np.searchsorted(shingles, _cuts(count)), len(shingles)]
-            tokens = mix(sums[ends[1:]] - sums[ends[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(meeting << 32)))
-            found.append(tokens if count <= FEW_BLOCKS else tokens[ends[1:] > ends[:-1]])
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+    Linked sets have at least ``percent`` of either in common, so all but that share of a set,
+    and one more, can't all be missing from the other.
+    """
+    rest = np.uint64(64 - COUNTED_BITS)
+    ordered = places[(shingles >> rest).astype(np.int64)] << rest | shingles & (np.uint64(1) << rest) - np.uint64(1)
+    count = len(shingles) - -(-len(shingles) * percent // 100) + 1
+    return np.partition(ordered, count - 1)[:count] if count < len(ordered) else ordered
 
 
 def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -92,13 +90,19 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(one) + len(other) - common)
 
 
+def _parts(rows: int) -> Column:
+    """Into how many parts to divide texts, by their number and their ``bytes``."""
+    return F.ceil(F.greatest(F.count("*") / rows, F.sum("bytes") / GROUP_BYTES))
+
+
 def _open_groups(asks: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) of classes that ask a group (ask, own, grp) with its members (cls, component, grp).
 
     Members of the asking class's own component stay closed, and of every other component
     the first member that links is enough.
     """
-    parts = asks.groupBy("grp").agg(F.ceil(F.count("*") / ASKS).alias("parts"))
+    sizes = texts.select(F.col("cls").alias("ask"), "bytes")
+    parts = asks.join(sizes, "ask").groupBy("grp").agg(_parts(ASKS).alias("parts"))
     asking = (
         asks.join(parts, "grp")
         .join(texts.withColumnRenamed("cls", "ask"), "ask")
@@ -159,7 +163,7 @@ def link_documents(
             for shingles in shingle_sets(batch.column("text"), words):
                 name = class_of(shingles)
                 if name not in found:
-                    found[name] = block_tokens(shingles, percent).astype(np.int64)
+                    found[name] = first_shingles(shingles, places, percent).astype(np.int64) if len(shingles) else shingles.astype(np.int64)
             lists = pa.ListArray.from_arrays(
                 np.cumsum([0, *map(len, found.values())], dtype=np.int32), np.concatenate([*found.values(), np.zeros(0, np.int64)])
             )
@@ -172,27 +176,35 @@ def link_documents(
             yield pa.RecordBatch.from_arrays([pa.array([names[r] for r in first], pa.int64()), batch.column("text").take(pa.array(first, pa.int64()))], ["cls", "text"])
 
     # tokens that two classes have
-    alike = Window.partitionBy("token")
-    (
-        source.select("text").mapInArrow(tokens, "cls long, tokens array<long>")
-        .select("cls", F.explode("tokens").alias("token"))
-        .withColumn("hub", F.min("cls").over(alike)).withColumn("last", F.max("cls").over(alike))
-        .where(F.col("hub") != F.col("last")).select("token", "cls", "hub")
-        .write.parquet(f"{folder}/shared")
-    )
+    places = rarity_order(source.select("text"), words)
+    source.select("text").mapInArrow(tokens, "cls long, tokens array<long>").write.parquet(f"{folder}/tokens")
+    held = spark.read.parquet(f"{folder}/tokens").select("cls", F.explode("tokens").alias("token"))
+    common = held.groupBy("token").agg(F.min("cls").alias("low"), F.max("cls").alias("high"), F.count("*").alias("rows"))
+    held.join(common.where(F.col("low") != F.col("high")), "token").select("token", "cls", "rows").distinct().write.parquet(f"{folder}/common")
+    # the original of many copies has the greatest weight, because edits of a copy leave it fewer common tokens
+    common = spark.read.parquet(f"{folder}/common")
+    common.join(common.groupBy("cls").agg(F.sum("rows").alias("weight")), "cls").select("token", "cls", "weight").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     (
         source.select("text").mapInArrow(classes, "cls long, text string")
         .join(shared.select("cls").distinct(), "cls", "left_semi").dropDuplicates(["cls"])
+        .withColumn("bytes", F.octet_length("text"))
         .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "cls").option("path", f"{folder}/texts").saveAsTable(kept_texts)
     )
     texts = spark.table(kept_texts)
 
-    links, rows = None, shared.select("token", "cls", F.col("cls").alias("component"), F.struct(F.col("hub").alias("component"), F.col("hub").alias("cls")).alias("low"))
+    def open_tokens(named: DataFrame) -> DataFrame:
+        """Rows (token, cls, component, weight) of tokens in several components, with the class of most weight as ``hub``."""
+        heads = named.groupBy("token").agg(
+            F.max(F.struct("weight", "cls", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        return named.join(heads.where(F.col("low") != F.col("high")).select("token", "hub"), "token")
+
+    rows = open_tokens(shared.withColumn("component", F.col("cls")))
     for turn in range(ROUNDS):
-        # every class asks the class it has most tokens in common with, of those that come first for a token
-        far = F.col("component") != F.col("low.component")
-        pairs = rows.where(far).groupBy("cls", "component", F.col("low.component").alias("theirs"), F.col("low.cls").alias("hub")).agg(F.count("*").alias("common"))
+        # every class asks the class it has most tokens in common with, of those with most weight for a token
+        far = F.col("component") != F.col("hub.component")
+        pairs = rows.where(far).groupBy("cls", "component", F.col("hub.component").alias("theirs"), F.col("hub.cls").alias("hub")).agg(F.count("*").alias("common"))
         if turn:
             pairs = pairs.join(spark.read.parquet(f"{folder}/asks-*").select(F.col("ask").alias("cls"), F.col("grp").alias("hub")), ["cls", "hub"], "left_anti")
         best = F.max_by(F.struct("hub", "theirs"), F.struct("common", "hub"))
@@ -208,18 +220,14 @@ def link_documents(
 
         # classes of different components that still have a token in common
         component = F.coalesce("component", "cls")
-        (
-            shared.join(joined, "cls", "left").select("token", "cls", component.alias("component"))
-            .withColumn("low", F.min(F.struct("component", "cls")).over(alike)).withColumn("high", F.max("component").over(alike))
-            .where(F.col("low.component") != F.col("high")).drop("high")
-            .write.parquet(f"{folder}/open-{turn}")
-        )
+        named = shared.join(joined, "cls", "left").select("token", "cls", "weight", component.alias("component"))
+        open_tokens(named).write.parquet(f"{folder}/open-{turn}")
         rows = spark.read.parquet(f"{folder}/open-{turn}")
 
     # groups: classes that meet the same component most often, a large component's own members among them
     sizes = rows.groupBy("component").agg(F.approx_count_distinct("cls").alias("members"))
-    near = rows.groupBy("cls", F.col("low.component").alias("near")).count().groupBy("cls").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
-    many = near.groupBy("near").agg(F.ceil(F.count("*") / MEMBERS).alias("blocks"))
+    near = rows.groupBy("cls", F.col("hub.component").alias("near")).count().groupBy("cls").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
+    many = near.join(texts.select("cls", "bytes"), "cls").groupBy("near").agg(_parts(MEMBERS).alias("blocks"))
     group = F.xxhash64("near", F.pmod(F.xxhash64("cls"), F.col("blocks")))
     (
         rows.join(near.join(many, "near").select("cls", group.alias("grp")), "cls").join(sizes, "component")
@@ -237,6 +245,8 @@ def link_documents(
     members = grouped.select("grp", "cls", "component").distinct()
     _open_groups(asks, members, texts, words, percent).write.parquet(f"{folder}/links-{ROUNDS}")
     spark.sql(f"DROP TABLE {kept_texts}")
+    for made in ("texts", "tokens"):
+        remove_staged(spark, f"{folder}/{made}")
     joined = connected_components(spark, spark.read.parquet(f"{folder}/links-*"), f"{folder}/joined").withColumnRenamed("node", "cls")
 
     source.mapInArrow(describe, "key long, n_shingles long, cls long").write.parquet(f"{folder}/rows")
