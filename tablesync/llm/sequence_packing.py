@@ -14,9 +14,11 @@ import os
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ SENTENCE_CUT, HARD_CUT = 4, 16
 STRETCH = 32
 #: Tokens planned at once.
 BLOCK = 128 * LENGTH
+#: UTF-8 bytes of the texts tokenised at once.
+RUN_BYTES = 4 << 20
 #: Words a tokeniser remembers before it starts afresh.
 KNOWN_WORDS = 1_000_000
 
@@ -38,8 +42,9 @@ PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long
 class WordTokens:
     """Token ids of texts, remembered by word.
 
-    For tokenisers that never join characters across white space and ignore the case of
-    A-Z.  ``sentence_ends`` are the ids of the marks that close a sentence.
+    For tokenisers that never join characters across white space, nor a letter with a comma or
+    full stop, and ignore the case of A-Z.  ``sentence_ends`` are the ids of the marks that
+    close a sentence.
     """
 
     _loaded: dict[str, WordTokens] = {}
@@ -60,34 +65,44 @@ class WordTokens:
         return cls._loaded[path]
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places: dict[str, int] = {}
         self.begins, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        words = [self._words(text) for text in texts]
+        # taken as a copy: lower-casing a slice of an array mixes up its texts
+        texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
+        words = self._words(texts)
+        coded = words.values.dictionary_encode()
         if len(self.places) > KNOWN_WORDS:
             self._forget()
-        new = list(dict.fromkeys(w for some in words for w in some if w not in self.places))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.places]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            ends = self.begins[-1] + np.cumsum([len(ids) for ids in coded])
-            self.begins = np.concatenate([self.begins, ends])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in coded for i in ids], dtype=np.uint32)])
-        return [self._join(some) for some in words]
+            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(some) for some in ids])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
+        places = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))[coded.indices.to_numpy()]
+        begins, sizes = self.begins[places], self.begins[places + 1] - self.begins[places]
+        ends = np.append(0, np.cumsum(sizes))
+        stream = self.ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)]
+        return np.split(stream, ends[words.offsets.to_numpy()[1:-1]])
 
     @staticmethod
-    def _words(text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8", "replace")
-        return (data if b"<|" in data else data.lower()).split()
+    def _words(texts: pa.Array) -> pa.Array:
+        # the names of special tokens keep their case
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        # a word is the same one before a comma or full stop; rarer white space may stay within a word
+        spaced = pc.replace_substring_regex(pc.replace_substring(lower, "\n", " "), r"([a-z])([.,] )", r"\1 \2")
+        return pc.split_pattern(spaced, " ")
 
-    def _join(self, words: list[bytes]) -> np.ndarray:
-        places = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
-        begins, sizes = self.begins[places], self.begins[places + 1] - self.begins[places]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.arange(total) + np.repeat(begins - ends + sizes, sizes)]
+
+def _runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut texts into runs (first, number) of about ``RUN_BYTES``; a longer text is a run of its own."""
+    run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // RUN_BYTES
+    first = np.flatnonzero(np.diff(run, prepend=-1))
+    return zip(first.tolist(), np.diff(np.append(first, len(texts))).tolist(), strict=True)
 
 
 def plan_cuts(places: list[int], costs: list[float], length: int = LENGTH) -> list[int]:
@@ -179,17 +194,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, columns: list[str], text: st
         ])
         for batch in batches:
             kinds = pa.schema([*batch.schema][:-1] + [*names])
-            for start in range(0, len(batch), 64):
-                part = batch.slice(start, 64)
+            for first, count in _runs(batch.column("_text")):
+                part = batch.slice(first, count)
                 found = part.drop_columns("_text").to_pylist()
-                for row, ids in zip(found, words.encode(part.column("_text").to_pylist()), strict=True):
+                for row, ids in zip(found, words.encode(part.column("_text")), strict=True):
                     held.append((row, np.append(ids, np.uint32(END_ID)), 0))
                     tokens += len(ids) + 1
-                if tokens >= BLOCK:
-                    cuts = plan_cuts(*_possible_cuts([ids for _, ids, _ in held], words.sentence_ends))[:-1]
-                    pieces, held = _pieces(held, cuts, number)
-                    number, tokens = number + len(cuts), tokens - cuts[-1]
-                    yield pa.RecordBatch.from_pylist(pieces, kinds)
+                    if tokens >= BLOCK:
+                        cuts = plan_cuts(*_possible_cuts([ids for _, ids, _ in held], words.sentence_ends))[:-1]
+                        pieces, held = _pieces(held, cuts, number)
+                        number, tokens = number + len(cuts), tokens - cuts[-1]
+                        yield pa.RecordBatch.from_pylist(pieces, kinds)
         if held:
             cuts = plan_cuts(*_possible_cuts([ids for _, ids, _ in held], words.sentence_ends))
             last = ([0, *cuts])[-2]
