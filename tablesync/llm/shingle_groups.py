@@ -38,7 +38,7 @@ GROUP_BYTES = 8 << 20
 #: Times that every class first asks a single other one.
 ROUNDS = 2
 #: Shingles are counted by so many of their first bits.
-COUNTED_BITS = 20
+COUNTED_BITS = 18
 
 
 def class_of(shingles: np.ndarray) -> int:
@@ -60,11 +60,11 @@ def rarity_order(texts: DataFrame, words: int) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "shingles"])
 
-    found = texts.mapInArrow(count, "cell int, shingles long").groupBy("cell").agg(F.sum("shingles").alias("shingles")).toPandas()
+    found = texts.mapInArrow(count, "cell int, shingles long").groupBy("cell").agg(F.sum("shingles").alias("shingles")).toArrow()
     counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
-    counts[found["cell"]] = found["shingles"]
-    places = np.empty(1 << COUNTED_BITS, dtype=np.uint64)
-    places[np.argsort(counts, kind="stable")] = np.arange(1 << COUNTED_BITS, dtype=np.uint64)
+    counts[found["cell"].to_numpy()] = found["shingles"].to_numpy()
+    places = np.empty(1 << COUNTED_BITS, dtype=np.uint32)
+    places[np.argsort(counts, kind="stable")] = np.arange(1 << COUNTED_BITS, dtype=np.uint32)
     return places
 
 
@@ -75,7 +75,7 @@ def first_shingles(shingles: np.ndarray, places: np.ndarray, percent: int) -> np
     and one more, can't all be missing from the other.
     """
     rest = np.uint64(64 - COUNTED_BITS)
-    ordered = places[(shingles >> rest).astype(np.int64)] << rest | shingles & (np.uint64(1) << rest) - np.uint64(1)
+    ordered = places[(shingles >> rest).astype(np.int64)].astype(np.uint64) << rest | shingles & (np.uint64(1) << rest) - np.uint64(1)
     count = len(shingles) - -(-len(shingles) * percent // 100) + 1
     return np.partition(ordered, count - 1)[:count] if count < len(ordered) else ordered
 
