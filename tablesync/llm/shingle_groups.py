@@ -9,8 +9,9 @@ compares a document with all others:
   many documents repeat come last, so they bring nobody together.  The order comes from
   counts in a table of fixed size; whatever they are, no link is lost.
 * Classes are put into groups of similar ones.  The matrix holds which tokens occur in
-  each group.  A class asks only groups with one of its tokens, and a group is opened only
-  if the union of its members' shingles covers enough of the asking class.
+  each group.  A class asks only groups with one of its tokens.
+* Every class has a small sketch, which tells how far apart two sets are at least.  Texts
+  are sent and compared only where the sketches leave a link possible.
 
 First every class asks the single class it has most tokens in common with, twice, which
 links most copies.  Then classes ask the groups in which they still share a token with
@@ -19,7 +20,7 @@ another component.  One link joins two components, so their other pairs stay uno
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,8 @@ from ..session import new_work_dir, remove_staged
 from .components import connected_components
 from .texts import mix, shingle_sets
 
-#: Classes in a group, and classes that ask it in one task, at most about so many.
-MEMBERS, ASKS = 512, 256
+#: Classes in a group, and classes that ask it in one task, by their sketches and by their texts, at most about so many.
+MEMBERS, SKETCHED_ASKS, ASKS = 512, 4096, 256
 #: UTF-8 bytes of a group's texts, and of those that ask it in one task, beyond which they are divided.
 GROUP_BYTES = 8 << 20
 #: Times that every class first asks a single other one.
@@ -90,25 +91,99 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(one) + len(other) - common)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Bits that are set where an odd number of shingles falls; there are at least twice as many bits as shingles."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(sketches: np.ndarray, sizes: np.ndarray, own: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Which sets of given ``sketches`` (a row of 64-bit words each) and ``sizes`` may link with another one.
+
+    Shingles of both sets cancel out, so each differing bit is a shingle that only one of
+    them has.  No link is ruled out; longer sketches are folded to the length of shorter ones.
+    """
+    words = min(sketches.shape[1], len(own))
+    folded = np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, words), axis=1)
+    apart = np.bitwise_count(folded ^ np.bitwise_xor.reduce(own.reshape(-1, words), axis=0)).sum(axis=1, dtype=np.int64)
+    return np.maximum(apart, np.abs(sizes - size)) * (100 + percent) <= (sizes + size) * (100 - percent)
+
+
 def _parts(rows: int) -> Column:
     """Into how many parts to divide texts, by their number and their ``bytes``."""
     return F.ceil(F.greatest(F.count("*") / rows, F.sum("bytes") / GROUP_BYTES))
 
 
+def _ask_groups(asks: DataFrame, members: DataFrame, texts: DataFrame, held: list[str], rows: int, compare: Callable, schema: str) -> DataFrame:
+    """``compare`` the classes that ask a group (ask, own, grp) with its members (cls, component, grp).
+
+    Both sides get the columns ``held`` of their classes; about ``rows`` asking classes come at once.
+    """
+    parts = asks.join(texts.select(F.col("cls").alias("ask"), "bytes"), "ask").groupBy("grp").agg(_parts(rows).alias("parts"))
+    asking = (
+        asks.join(parts, "grp")
+        .join(texts.select(F.col("cls").alias("ask"), *held), "ask")
+        .select(F.col("grp").alias("ask_grp"), F.pmod(F.xxhash64("ask"), "parts").alias("ask_part"), "ask", "own", *(F.col(c).alias(f"ask_{c}") for c in held))
+    )
+    opened = members.join(parts, "grp").join(texts.select("cls", *held), "cls").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return (
+        asking.groupBy("ask_grp", "ask_part")
+        .cogroup(opened.select("grp", "part", "cls", "component", *held).groupBy("grp", "part"))
+        .applyInPandas(compare, schema)
+    )
+
+
+def _possible_links(asks: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Both sides of the links that sketches leave possible: (grp, cls, component, asks), whether the class asks or is a member."""
+
+    def compare(ask: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        found = pd.DataFrame({"grp": [], "cls": [], "component": [], "asks": []})
+        if ask.empty or group.empty:
+            return found
+        likely = np.zeros(len(group), dtype=bool)
+        asking = np.zeros(len(ask), dtype=bool)
+        components, sizes = group["component"].to_numpy(), group["size"].to_numpy()
+        widths = group["sketch"].str.len().to_numpy()
+        alike = [(rows, np.frombuffer(b"".join(group["sketch"].iloc[rows]), np.uint64).reshape(len(rows), -1))
+                 for rows in (np.flatnonzero(widths == w) for w in np.unique(widths))]
+        for place, (own, size, sketch) in enumerate(zip(ask["own"], ask["ask_size"], ask["ask_sketch"], strict=True)):
+            sketch = np.frombuffer(sketch, np.uint64)
+            for rows, sketches in alike:
+                close = rows[may_link(sketches, sizes[rows], sketch, size, percent) & (components[rows] != own)]
+                likely[close] = True
+                asking[place] |= len(close) > 0
+        sides = [
+            pd.DataFrame({"grp": group["grp"], "cls": group["cls"], "component": group["component"], "asks": False})[likely],
+            pd.DataFrame({"grp": ask["ask_grp"], "cls": ask["ask"], "component": ask["own"], "asks": True})[asking],
+        ]
+        return pd.concat(sides) if asking.any() else found
+
+    return _ask_groups(asks, members, texts, ["size", "sketch"], SKETCHED_ASKS, compare, "grp long, cls long, component long, asks boolean")
+
+
+def _possible_pairs(asks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``asks`` (ask, own, grp, theirs) of single classes that sketches let link with the class ``grp``."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sides = zip(batch["ask_sketch"], batch["ask_size"], batch["sketch"], batch["size"], strict=True)
+            close = [
+                bool(may_link(np.frombuffer(a, np.uint64)[None], np.array([n]), np.frombuffer(b, np.uint64), m, percent)[0]) for a, n, b, m in sides
+            ]
+            yield batch.loc[close, ["ask", "own", "grp", "theirs"]]
+
+    asking = texts.select(F.col("cls").alias("ask"), F.col("size").alias("ask_size"), F.col("sketch").alias("ask_sketch"))
+    asked = texts.select(F.col("cls").alias("grp"), "size", "sketch")
+    return asks.join(asking, "ask").join(asked, "grp").mapInPandas(compare, "ask long, own long, grp long, theirs long")
+
+
 def _open_groups(asks: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) of classes that ask a group (ask, own, grp) with its members (cls, component, grp).
 
     Members of the asking class's own component stay closed, and of every other component
     the first member that links is enough.
     """
-    sizes = texts.select(F.col("cls").alias("ask"), "bytes")
-    parts = asks.join(sizes, "ask").groupBy("grp").agg(_parts(ASKS).alias("parts"))
-    asking = (
-        asks.join(parts, "grp")
-        .join(texts.withColumnRenamed("cls", "ask"), "ask")
-        .select(F.col("grp").alias("ask_grp"), F.pmod(F.xxhash64("ask"), "parts").alias("ask_part"), "ask", "own", F.col("text").alias("ask_text"))
-    )
-    opened = members.join(parts, "grp").join(texts, "cls").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def compare(ask: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
         if ask.empty or group.empty:
@@ -129,11 +204,7 @@ def _open_groups(asks: DataFrame, members: DataFrame, texts: DataFrame, words: i
                     links.append((name, member))
         return pd.DataFrame(links, columns=["a", "b"])
 
-    return (
-        asking.groupBy("ask_grp", "ask_part")
-        .cogroup(opened.select("grp", "part", "cls", "component", "text").groupBy("grp", "part"))
-        .applyInPandas(compare, "a long, b long")
-    )
+    return _ask_groups(asks, members, texts, ["text"], ASKS, compare, "a long, b long")
 
 
 def link_documents(
@@ -151,42 +222,49 @@ def link_documents(
     kept_texts = folder.rpartition("/")[2].replace("-", "_")
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(len(s), class_of(s) if len(s) else None) for s in shingle_sets(batch.column("text"), words)]
-            sizes, classes = (pa.array(c, pa.int64()) for c in (zip(*sets, strict=True) if sets else ([], [])))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), sizes, classes], ["key", "n_shingles", "cls"])
-
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
+            seen, sizes, names, found = set(), [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
-                name = class_of(shingles)
-                if name not in found:
-                    found[name] = first_shingles(shingles, places, percent).astype(np.int64) if len(shingles) else shingles.astype(np.int64)
-            lists = pa.ListArray.from_arrays(
-                np.cumsum([0, *map(len, found.values())], dtype=np.int32), np.concatenate([*found.values(), np.zeros(0, np.int64)])
+                name = class_of(shingles) if len(shingles) else None
+                sizes.append(len(shingles))
+                names.append(name)
+                # copies in a batch need no tokens of their own
+                new = name is not None and name not in seen
+                found.append(first_shingles(shingles, places, percent).astype(np.int64) if new else np.zeros(0, np.int64))
+                seen.add(name)
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate([*found, np.zeros(0, np.int64)]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists], ["key", "n_shingles", "cls", "tokens"]
             )
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), lists], ["cls", "tokens"])
 
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [class_of(s) for s in shingle_sets(batch.column("text"), words)]
-            first = list({name: row for row, name in reversed(list(enumerate(names)))}.values())
-            yield pa.RecordBatch.from_arrays([pa.array([names[r] for r in first], pa.int64()), batch.column("text").take(pa.array(first, pa.int64()))], ["cls", "text"])
+            first = {}
+            for row, shingles in enumerate(shingle_sets(batch.column("text"), words)):
+                name = class_of(shingles) if len(shingles) else None
+                if name is not None and name not in first:
+                    first[name] = (row, len(shingles), parity_sketch(shingles))
+            rows, sizes, sketches = zip(*first.values(), strict=True) if first else ([], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(first), pa.int64()), batch.column("text").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                ["cls", "text", "size", "sketch"],
+            )
 
     # tokens that two classes have
     places = rarity_order(source.select("text"), words)
-    source.select("text").mapInArrow(tokens, "cls long, tokens array<long>").write.parquet(f"{folder}/tokens")
+    source.mapInArrow(tokens, "key long, n_shingles long, cls long, tokens array<long>").write.parquet(f"{folder}/tokens")
+    spark.read.parquet(f"{folder}/tokens").drop("tokens").write.parquet(f"{folder}/rows")
     held = spark.read.parquet(f"{folder}/tokens").select("cls", F.explode("tokens").alias("token"))
     common = held.groupBy("token").agg(F.min("cls").alias("low"), F.max("cls").alias("high"), F.count("*").alias("rows"))
     held.join(common.where(F.col("low") != F.col("high")), "token").select("token", "cls", "rows").distinct().write.parquet(f"{folder}/common")
+    remove_staged(spark, f"{folder}/tokens")
     # the original of many copies has the greatest weight, because edits of a copy leave it fewer common tokens
     common = spark.read.parquet(f"{folder}/common")
     common.join(common.groupBy("cls").agg(F.sum("rows").alias("weight")), "cls").select("token", "cls", "weight").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     (
-        source.select("text").mapInArrow(classes, "cls long, text string")
+        source.select("text").mapInArrow(classes, "cls long, text string, size long, sketch binary")
         .join(shared.select("cls").distinct(), "cls", "left_semi").dropDuplicates(["cls"])
         .withColumn("bytes", F.octet_length("text"))
         .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "cls").option("path", f"{folder}/texts").saveAsTable(kept_texts)
@@ -212,9 +290,10 @@ def link_documents(
             pairs.groupBy(F.col("cls").alias("ask"), F.col("component").alias("own")).agg(best.alias("best"))
             .select("ask", "own", F.col("best.hub").alias("grp"), "best.theirs").write.parquet(f"{folder}/asks-{turn}")
         )
-        asks = spark.read.parquet(f"{folder}/asks-{turn}")
+        _possible_pairs(spark.read.parquet(f"{folder}/asks-{turn}"), texts, percent).write.parquet(f"{folder}/possible-{turn}")
+        asks = spark.read.parquet(f"{folder}/possible-{turn}")
         hubs = asks.select("grp", F.col("grp").alias("cls"), F.col("theirs").alias("component")).distinct()
-        _open_groups(asks, hubs, texts, words, percent).write.parquet(f"{folder}/links-{turn}")
+        _open_groups(asks.drop("theirs"), hubs, texts, words, percent).write.parquet(f"{folder}/links-{turn}")
         links = spark.read.parquet(f"{folder}/links-*")
         joined = connected_components(spark, links, f"{folder}/joined-{turn}").withColumnRenamed("node", "cls")
 
@@ -227,8 +306,11 @@ def link_documents(
     # groups: classes that meet the same component most often, a large component's own members among them
     sizes = rows.groupBy("component").agg(F.approx_count_distinct("cls").alias("members"))
     near = rows.groupBy("cls", F.col("hub.component").alias("near")).count().groupBy("cls").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
-    many = near.join(texts.select("cls", "bytes"), "cls").groupBy("near").agg(_parts(MEMBERS).alias("blocks"))
-    group = F.xxhash64("near", F.pmod(F.xxhash64("cls"), F.col("blocks")))
+    weighed = near.join(texts.select("cls", "bytes"), "cls")
+    many = weighed.groupBy("near").agg(_parts(MEMBERS).alias("blocks"))
+    # small groups are put together
+    groups = weighed.agg(_parts(MEMBERS)).first()[0] or 1
+    group = F.xxhash64(F.pmod(F.xxhash64("near"), F.lit(groups)), F.pmod(F.xxhash64("cls"), F.col("blocks")))
     (
         rows.join(near.join(many, "near").select("cls", group.alias("grp")), "cls").join(sizes, "component")
         .select("token", "cls", "component", "grp", F.struct("members", "component").alias("rank"))
@@ -241,15 +323,16 @@ def link_documents(
         .join(matrix, "token").where(F.col("rank") < F.col("highest")).select("ask", "own", "grp").distinct()
         .write.parquet(f"{folder}/asks-{ROUNDS}")
     )
-    asks = spark.read.parquet(f"{folder}/asks-{ROUNDS}")
     members = grouped.select("grp", "cls", "component").distinct()
+    _possible_links(spark.read.parquet(f"{folder}/asks-{ROUNDS}"), members, texts, percent).write.parquet(f"{folder}/possible-{ROUNDS}")
+    possible = spark.read.parquet(f"{folder}/possible-{ROUNDS}")
+    asks = possible.where("asks").select(F.col("cls").alias("ask"), F.col("component").alias("own"), "grp")
+    members = possible.where(~F.col("asks")).select("grp", "cls", "component").distinct()
     _open_groups(asks, members, texts, words, percent).write.parquet(f"{folder}/links-{ROUNDS}")
     spark.sql(f"DROP TABLE {kept_texts}")
-    for made in ("texts", "tokens"):
-        remove_staged(spark, f"{folder}/{made}")
+    remove_staged(spark, f"{folder}/texts")
     joined = connected_components(spark, spark.read.parquet(f"{folder}/links-*"), f"{folder}/joined").withColumnRenamed("node", "cls")
 
-    source.mapInArrow(describe, "key long, n_shingles long, cls long").write.parquet(f"{folder}/rows")
     members = spark.read.parquet(f"{folder}/rows").join(joined, "cls", "left").withColumn("component", component)
     lowest = members.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("key").alias("lowest"))
     return members.join(lowest, "component", "left").select(
