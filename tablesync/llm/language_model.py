@@ -3,8 +3,8 @@
 1. Words are counted over all training documents.
 2. The recurrent model knows the most frequent words; all others are one class, shared out
    by their counts, so that every text has a probability.
-3. The model learns on all tasks at once: each goes through its part of the lessons, and the
-   weights are averaged.  The lessons are a fixed share of the training documents.
+3. The model learns on all tasks at once: each goes through its part of the training
+   documents, and the weights are averaged.  Every training document is a lesson.
 4. Every whole document is scored.  Counts of frequent words go to every task; the rest of a
    document's words look theirs up in a join.
 """
@@ -31,8 +31,6 @@ MODEL_WORDS, HELD_WORDS = 4096, 1 << 17
 SPLIT_TEXTS = 1000
 #: Longer words are never held by every task.
 HELD_LENGTH = 64
-#: Share of the training documents that are lessons, and how many there are at least.
-LESSON_SHARE, LEAST_LESSONS = 1 / 16, 4000
 #: How often the weights of all tasks are averaged, and values sent in one row.
 ROUNDS, PIECE = 4, 1 << 14
 #: The word that ends every document.
@@ -129,10 +127,8 @@ def _learn(borders: np.ndarray, weights: np.ndarray) -> Callable:
 
 
 def fit(spark: SparkSession, training: DataFrame, vocabulary: Vocabulary, folder: str) -> RecurrentModel:
-    """A model that has learned from the lessons of ``training`` (text, luck: a random number that picks them)."""
-    model, total = vocabulary.new_model(), int(vocabulary.counts[0])
-    share = max(LESSON_SHARE, LEAST_LESSONS / total) if total else 0.0
-    luck = F.pmod("luck", F.lit(1 << 30)) / float(1 << 30)
+    """A model that has learned from all texts of ``training`` (text, luck: a random number that picks the round)."""
+    model = vocabulary.new_model()
 
     def encode(batches):
         for batch in batches:
@@ -141,8 +137,8 @@ def fit(spark: SparkSession, training: DataFrame, vocabulary: Vocabulary, folder
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), words)
             yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["lesson", "round"])
 
-    picked = training.where(luck < share).select("text", F.pmod(F.shiftright("luck", 40), F.lit(ROUNDS)).cast("int").alias("round"))
-    picked.mapInArrow(encode, "lesson array<int>, round int").write.partitionBy("round").parquet(f"{folder}/lessons")
+    dealt = training.select("text", F.pmod(F.shiftright("luck", 40), F.lit(ROUNDS)).cast("int").alias("round"))
+    dealt.mapInArrow(encode, "lesson array<int>, round int").write.partitionBy("round").parquet(f"{folder}/lessons")
     lessons = spark.read.schema("lesson array<int>, round int").parquet(f"{folder}/lessons")
     for turn in range(ROUNDS):
         learned = lessons.where(F.col("round") == turn).select("lesson").mapInArrow(

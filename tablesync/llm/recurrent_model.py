@@ -17,7 +17,7 @@ import numpy as np
 STATE = 32
 #: Documents read side by side, and how many words of each one window holds.
 SCORING_LANES, SCORING_WINDOW = 512, 64
-LEARNING_LANES, LEARNING_WINDOW = 64, 32
+LEARNING_LANES, LEARNING_WINDOW = 256, 32
 LEARNING_RATE = 0.1
 
 

@@ -62,6 +62,14 @@ def test_words_of_many_texts_cut_in_groups(monkeypatch):
     assert lengths.tolist() == [len(words_of(t)) for t in texts] and rest.to_pylist() == [w for w in words if w not in held]
 
 
+def test_every_training_text_is_a_lesson(spark, tmp_path):
+    """Made-up texts, more than a small sample would hold."""
+    training = spark.range(6000).select(F.concat(F.lit("a b "), F.col("id") % 9).alias("text"), F.xxhash64("id").alias("luck"))
+    vocabulary = language_model.Vocabulary(["", "a", "b"], [6000, 6000, 6000], 24000, 12)
+    language_model.fit(spark, training, vocabulary, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/lessons").count() == 6000
+
+
 def test_without_training_texts_every_word_is_unknown(spark):
     assert score(spark, []) == []
     [row] = score(spark, [(2, "a b", None, None)])
