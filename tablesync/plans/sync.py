@@ -40,7 +40,7 @@ from tablesync.functions.marks import format_mark, mark_literal, newest_text, pa
 from tablesync.operators import merge
 from tablesync.operators.transform import align_to_schema, apply_transform
 from tablesync.plans.settings import SPACES, SyncJob
-from tablesync.session import list_names, path_exists, read_text, remove_staged, session_conf, write_text_new
+from tablesync.session import list_names, path_exists, read_text, remove_staged, session_conf, stage_rows, write_text_new
 from tablesync.sinks.marks import MarkStore
 from tablesync.sinks.table import FEW_KEYS, IN_FILTER, TargetTable
 from tablesync.sources.extract import apply_select_list, lowercase_columns, resolve_column, select_newer
@@ -139,9 +139,9 @@ class SyncRun:
         name = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         attempt = f"{self.run_dir}/{name}"
         spark, job = self.spark, self.job
-        self.selected_source().write.parquet(f"{attempt}/raw")
+        stage_rows(self.selected_source(), f"{attempt}/raw")
         raw = spark.read.parquet(f"{attempt}/raw")
-        self.shape_batch(raw).write.parquet(f"{attempt}/batch")
+        stage_rows(self.shape_batch(raw), f"{attempt}/batch")
         batch = spark.read.parquet(f"{attempt}/batch")
         self.target.refresh()
         stored = self.target.read()
@@ -170,7 +170,7 @@ class SyncRun:
             # written over the table as a whole, so that publishing twice adds nothing twice
             rows = stored.unionByName(batch)
         if rows is not None:
-            rows.write.parquet(f"{attempt}/rows")
+            stage_rows(rows, f"{attempt}/rows")
         batch_rows, newest = self._batch_stats(raw)
         info = {
             "batch_rows": batch_rows,

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators import checks, merge
 from tablesync.operators.transform import align_to_schema
-from tablesync.session import path_exists, read_text, remove_staged, write_text_new
+from tablesync.session import path_exists, read_text, remove_staged, stage_rows, write_text_new
 from tablesync.sinks.table import TargetTable
 
 STAGED_MARKER = "_STAGED"
@@ -109,7 +109,7 @@ def compact_to_latest(spark: SparkSession, target: TargetTable, keys: list[str],
     if checks.key_uniqueness(stored, keys).first()["unique"]:
         return False
     compacted = f"{staging}/compacted-{uuid.uuid4().hex[:12]}"
-    merge.keep_one_latest(stored, keys, update_col).write.parquet(compacted)
+    stage_rows(merge.keep_one_latest(stored, keys, update_col), compacted)
     rows = spark.read.parquet(compacted)
     partition = target.partition_col
     if partition is None:
@@ -143,7 +143,7 @@ def merge_latest_into(
     staged_here = not path_exists(spark, marker)
     if staged_here:
         attempt = f"{staging}/attempt-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{attempt}/incoming")
+        stage_rows(rows, f"{attempt}/incoming")
         incoming = align_to_schema(spark.read.parquet(f"{attempt}/incoming"), target.schema)
         incoming = merge.with_normalized_partition(incoming, partition)
         keys_df = merge.batch_keys(incoming, keys)
@@ -151,13 +151,13 @@ def merge_latest_into(
         # the whole table is read for its keys only
         affected = [r[0] for r in merge.affected_partitions(stored, incoming, keys, partition).collect()]
         holders = stored.where(merge.in_partitions(F.col(partition), affected)).join(keys_df, on=keys, how="left_semi")
-        merge.merge_keep_latest(holders.select(*stored.columns), incoming, keys, update_col).write.parquet(f"{attempt}/winners")
+        stage_rows(merge.merge_keep_latest(holders.select(*stored.columns), incoming, keys, update_col), f"{attempt}/winners")
         winners = spark.read.parquet(f"{attempt}/winners")
         filled = [r[0] for r in merge.partition_values(winners, partition).collect()]
         touched = list(dict.fromkeys([*affected, *filled]))
         current = stored.where(merge.in_partitions(F.col(partition), touched))
         merged = merge.purge(current, keys_df, keys).unionByName(winners)
-        merged.write.parquet(f"{attempt}/rows")
+        stage_rows(merged, f"{attempt}/rows")
         write_text_new(spark, f"{attempt}/touched.json", json.dumps(target.partition_texts(touched)))
         write_text_new(spark, marker, attempt.rsplit("/", 1)[-1])
     else:
