@@ -31,10 +31,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Near copies have 80 % of their distinct runs of five words in common.  Documents without
     words and rows without a doc_id stay, and so do different texts under one doc_id.
     """
+    ids = f"{new_work_dir(spark, 'near-copies')}/ids"
     groups = shingle_groups.link_documents(spark, docs, words=5, percent=80)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return first.unionByName(docs.where(F.col("doc_id").isNull()))
+    groups.groupBy("doc_id").agg(F.max("component_id").alias("first"), F.count("*").alias("rows")).write.parquet(ids)
+    # most rows stay, so those that go and those whose doc_id repeats are the short lists to join with
+    known = spark.read.parquet(ids)
+    first = docs.join(known.where(F.col("first") < F.col("doc_id")).select("doc_id"), "doc_id", "left_anti")
+    repeated = known.where(F.col("rows") > 1).select("doc_id")
+    again = first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return first.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ compares a document with all others:
 * Classes are put into groups of similar ones.  The matrix holds which tokens occur in
   each group.  A class asks only groups with one of its tokens.
 * Every class has a small sketch, which tells how far apart two sets are at least.  Texts
-  are sent and compared only where the sketches leave a link possible.
+  are fetched, sent and compared only where the sketches leave a link possible.
 
 First every class asks the single class it has most tokens in common with, twice, which
 links most copies.  Then classes ask the groups in which they still share a token with
@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ MEMBERS, SKETCHED_ASKS, ASKS = 512, 4096, 256
 GROUP_BYTES = 8 << 20
 #: Times that every class first asks a single other one.
 ROUNDS = 2
+#: Texts that are fetched are first told from the rest by a hash of their key with so many values.
+KEY_CELLS = 1 << 21
 #: Shingles are counted by so many of their first bits.
 COUNTED_BITS = 18
 
@@ -219,12 +222,12 @@ def link_documents(
     """
     folder = new_work_dir(spark, "near-copies")
     # joined by class several times, so kept in buckets of it that no join shuffles again
-    kept_texts = folder.rpartition("/")[2].replace("-", "_")
+    kept_sketches = folder.rpartition("/")[2].replace("-", "_")
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, sizes, names, found = set(), [], [], []
+            seen, sizes, names, found, sketches = set(), [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 name = class_of(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
@@ -232,44 +235,48 @@ def link_documents(
                 # copies in a batch need no tokens of their own
                 new = name is not None and name not in seen
                 found.append(first_shingles(shingles, places, percent).astype(np.int64) if new else np.zeros(0, np.int64))
+                sketches.append(parity_sketch(shingles) if new else None)
                 seen.add(name)
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate([*found, np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists], ["key", "n_shingles", "cls", "tokens"]
+                [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists, pa.array(sketches, pa.binary()), pc.binary_length(batch.column("text")).cast(pa.int64())],
+                ["key", "n_shingles", "cls", "tokens", "sketch", "bytes"],
             )
 
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = {}
-            for row, shingles in enumerate(shingle_sets(batch.column("text"), words)):
-                name = class_of(shingles) if len(shingles) else None
-                if name is not None and name not in first:
-                    first[name] = (row, len(shingles), parity_sketch(shingles))
-            rows, sizes, sketches = zip(*first.values(), strict=True) if first else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(first), pa.int64()), batch.column("text").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
-                ["cls", "text", "size", "sketch"],
-            )
+            names = [class_of(shingles) if len(shingles) else None for shingles in shingle_sets(batch.column("text"), words)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), batch.column("text")], ["cls", "text"])
+
+    def fetch_texts(asks: DataFrame, members: DataFrame, path: str) -> DataFrame:
+        """Texts (cls, bytes, text) of the classes on both sides, one each.  No other text is shuffled."""
+        wanted = asks.select(F.col("ask").alias("cls")).union(members.select("cls")).distinct()
+        cell = F.pmod(F.xxhash64("key"), F.lit(KEY_CELLS)).alias("cell")
+        cells = spark.read.parquet(f"{folder}/rows").join(wanted, "cls").groupBy("cls").agg(F.min("key").alias("key")).select(cell).distinct()
+        likely = source.select("*", cell).join(F.broadcast(cells), "cell", "left_semi").select("text")
+        found = likely.mapInArrow(classes, "cls long, text string").join(wanted, "cls", "left_semi").dropDuplicates(["cls"])
+        found.withColumn("bytes", F.octet_length("text")).write.parquet(path)
+        return spark.read.parquet(path)
 
     # tokens that two classes have
     places = rarity_order(source.select("text"), words)
-    source.mapInArrow(tokens, "key long, n_shingles long, cls long, tokens array<long>").write.parquet(f"{folder}/tokens")
-    spark.read.parquet(f"{folder}/tokens").drop("tokens").write.parquet(f"{folder}/rows")
-    held = spark.read.parquet(f"{folder}/tokens").select("cls", F.explode("tokens").alias("token"))
+    source.mapInArrow(tokens, "key long, n_shingles long, cls long, tokens array<long>, sketch binary, bytes long").write.parquet(f"{folder}/tokens")
+    spark.read.parquet(f"{folder}/tokens").select("key", "n_shingles", "cls").write.parquet(f"{folder}/rows")
+    # dealt by token once, for the counts and for the join with them
+    held = spark.read.parquet(f"{folder}/tokens").select("cls", F.explode("tokens").alias("token")).repartition("token")
     common = held.groupBy("token").agg(F.min("cls").alias("low"), F.max("cls").alias("high"), F.count("*").alias("rows"))
     held.join(common.where(F.col("low") != F.col("high")), "token").select("token", "cls", "rows").distinct().write.parquet(f"{folder}/common")
-    remove_staged(spark, f"{folder}/tokens")
     # the original of many copies has the greatest weight, because edits of a copy leave it fewer common tokens
     common = spark.read.parquet(f"{folder}/common")
     common.join(common.groupBy("cls").agg(F.sum("rows").alias("weight")), "cls").select("token", "cls", "weight").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     (
-        source.select("text").mapInArrow(classes, "cls long, text string, size long, sketch binary")
+        spark.read.parquet(f"{folder}/tokens").where(F.col("sketch").isNotNull()).select("cls", F.col("n_shingles").alias("size"), "sketch", "bytes")
         .join(shared.select("cls").distinct(), "cls", "left_semi").dropDuplicates(["cls"])
-        .withColumn("bytes", F.octet_length("text"))
-        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "cls").option("path", f"{folder}/texts").saveAsTable(kept_texts)
+        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "cls").option("path", f"{folder}/sketches").saveAsTable(kept_sketches)
     )
-    texts = spark.table(kept_texts)
+    remove_staged(spark, f"{folder}/tokens")
+    sketches = spark.table(kept_sketches)
 
     def open_tokens(named: DataFrame) -> DataFrame:
         """Rows (token, cls, component, weight) of tokens in several components, with the class of most weight as ``hub``."""
@@ -290,9 +297,10 @@ def link_documents(
             pairs.groupBy(F.col("cls").alias("ask"), F.col("component").alias("own")).agg(best.alias("best"))
             .select("ask", "own", F.col("best.hub").alias("grp"), "best.theirs").write.parquet(f"{folder}/asks-{turn}")
         )
-        _possible_pairs(spark.read.parquet(f"{folder}/asks-{turn}"), texts, percent).write.parquet(f"{folder}/possible-{turn}")
+        _possible_pairs(spark.read.parquet(f"{folder}/asks-{turn}"), sketches, percent).write.parquet(f"{folder}/possible-{turn}")
         asks = spark.read.parquet(f"{folder}/possible-{turn}")
         hubs = asks.select("grp", F.col("grp").alias("cls"), F.col("theirs").alias("component")).distinct()
+        texts = fetch_texts(asks, hubs, f"{folder}/texts-{turn}")
         _open_groups(asks.drop("theirs"), hubs, texts, words, percent).write.parquet(f"{folder}/links-{turn}")
         links = spark.read.parquet(f"{folder}/links-*")
         joined = connected_components(spark, links, f"{folder}/joined-{turn}").withColumnRenamed("node", "cls")
@@ -306,31 +314,34 @@ def link_documents(
     # groups: classes that meet the same component most often, a large component's own members among them
     sizes = rows.groupBy("component").agg(F.approx_count_distinct("cls").alias("members"))
     near = rows.groupBy("cls", F.col("hub.component").alias("near")).count().groupBy("cls").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
-    weighed = near.join(texts.select("cls", "bytes"), "cls")
+    weighed = near.join(sketches.select("cls", "bytes", "size"), "cls")
     many = weighed.groupBy("near").agg(_parts(MEMBERS).alias("blocks"))
-    # small groups are put together
+    # small groups are put together, sets of very different sizes never
     groups = weighed.agg(_parts(MEMBERS)).first()[0] or 1
-    group = F.xxhash64(F.pmod(F.xxhash64("near"), F.lit(groups)), F.pmod(F.xxhash64("cls"), F.col("blocks")))
+    group = F.xxhash64(F.pmod(F.xxhash64("near"), F.lit(groups)), F.pmod(F.xxhash64("cls"), F.col("blocks")), F.floor(F.log2("size")))
     (
-        rows.join(near.join(many, "near").select("cls", group.alias("grp")), "cls").join(sizes, "component")
-        .select("token", "cls", "component", "grp", F.struct("members", "component").alias("rank"))
+        rows.join(weighed.join(many, "near").select("cls", "size", group.alias("grp")), "cls").join(sizes, "component")
+        .select("token", "cls", "component", "size", "grp", F.struct("members", "component").alias("rank"))
         .write.parquet(f"{folder}/grouped")
     )
     grouped = spark.read.parquet(f"{folder}/grouped")
-    matrix = grouped.groupBy("token", "grp").agg(F.max("rank").alias("highest"))
+    # sets that link differ little in size, so the sizes of a group's members that have a token rule out most questions
+    matrix = grouped.groupBy("token", "grp").agg(F.max("rank").alias("highest"), F.min("size").alias("least"), F.max("size").alias("most"))
+    alike = (F.col("size") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("size") * 100)
     (
-        grouped.select("token", F.col("cls").alias("ask"), F.col("component").alias("own"), "rank")
-        .join(matrix, "token").where(F.col("rank") < F.col("highest")).select("ask", "own", "grp").distinct()
+        grouped.select("token", F.col("cls").alias("ask"), F.col("component").alias("own"), "size", "rank")
+        .join(matrix, "token").where((F.col("rank") < F.col("highest")) & alike).select("ask", "own", "grp").distinct()
         .write.parquet(f"{folder}/asks-{ROUNDS}")
     )
     members = grouped.select("grp", "cls", "component").distinct()
-    _possible_links(spark.read.parquet(f"{folder}/asks-{ROUNDS}"), members, texts, percent).write.parquet(f"{folder}/possible-{ROUNDS}")
+    _possible_links(spark.read.parquet(f"{folder}/asks-{ROUNDS}"), members, sketches, percent).write.parquet(f"{folder}/possible-{ROUNDS}")
     possible = spark.read.parquet(f"{folder}/possible-{ROUNDS}")
     asks = possible.where("asks").select(F.col("cls").alias("ask"), F.col("component").alias("own"), "grp")
     members = possible.where(~F.col("asks")).select("grp", "cls", "component").distinct()
+    texts = fetch_texts(asks, members, f"{folder}/texts-{ROUNDS}")
     _open_groups(asks, members, texts, words, percent).write.parquet(f"{folder}/links-{ROUNDS}")
-    spark.sql(f"DROP TABLE {kept_texts}")
-    remove_staged(spark, f"{folder}/texts")
+    spark.sql(f"DROP TABLE {kept_sketches}")
+    remove_staged(spark, f"{folder}/sketches")
     joined = connected_components(spark, spark.read.parquet(f"{folder}/links-*"), f"{folder}/joined").withColumnRenamed("node", "cls")
 
     members = spark.read.parquet(f"{folder}/rows").join(joined, "cls", "left").withColumn("component", component)

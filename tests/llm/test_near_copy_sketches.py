@@ -40,3 +40,38 @@ def test_texts_with_a_common_passage_stay_closed(spark, monkeypatch):
     found = {r["doc_id"]: r["component_id"] for r in groups.link_documents(spark, docs).collect()}
     assert found == {doc: 7 if doc == 40 else doc for doc in range(41)}
     assert sum(asked) <= 2
+
+
+def test_texts_of_other_lengths_are_never_asked(spark, monkeypatch):
+    """Made-up documents, each the first or second half of a longer one: half in common is no link."""
+    texts = []
+    for number in range(10):
+        words = [f"w{number}x{k}" for k in range(80)]
+        texts += [" ".join(part) for part in (words, words[:40], words[40:])]
+    asked, possible_links = [], groups._possible_links
+
+    def counted(asks, *rest):
+        asked.append(asks.count())
+        return possible_links(asks, *rest)
+
+    monkeypatch.setattr(groups, "_possible_links", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r["component_id"] == r["doc_id"] for r in groups.link_documents(spark, docs).collect())
+    assert asked == [0]
+
+
+def test_only_texts_that_may_link_are_fetched(spark, monkeypatch):
+    """Made-up documents without a common word but for one pair of near copies."""
+    texts = [" ".join(f"w{doc}x{k}" for k in range(40)) for doc in range(60)]
+    texts.append(texts[9] + " end")
+    fetched, open_groups = [], groups._open_groups
+
+    def counted(asks, members, texts, *rest):
+        fetched.append(texts.count())
+        return open_groups(asks, members, texts, *rest)
+
+    monkeypatch.setattr(groups, "_open_groups", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r["component_id"] for r in groups.link_documents(spark, docs).collect()}
+    assert found == {doc: 9 if doc == 60 else doc for doc in range(61)}
+    assert fetched == [2, 0, 0]
