@@ -3,7 +3,8 @@
 A fingerprint is an invertible Bloom lookup table of the text's paragraph digests.
 Subtracting two tables cancels what both texts share; cells left with a single digest
 are peeled off one after the other until the table is empty, which recovers every
-differing digest.  When peeling gets stuck, tables of twice the size are tried.
+differing digest.  When peeling gets stuck, the next table has room for all
+paragraphs of both texts, and twice as much if need be.
 All texts of an Arrow batch are worked on together.
 """
 
@@ -14,7 +15,7 @@ import base64
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from .texts import mix
 
@@ -128,39 +129,70 @@ class Tables:
         return np.where(left.reshape(-1, size).any(axis=1), -1, found)
 
 
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """The table of a text in base64.  Equal texts have equal fingerprints."""
-    tables = Tables(len(texts), CELLS)
-    tables.add(*paragraph_digests(texts))
+def _fingerprints(texts: int, found: tuple[np.ndarray, np.ndarray]) -> pd.Series:
+    """The tables of some texts in base64, from the owners and digests of their paragraphs."""
+    tables = Tables(texts, CELLS)
+    tables.add(*found)
     size = ROWS * CELLS
-    packed = np.empty((len(texts), size * 16), dtype=np.uint8)
+    packed = np.empty((texts, size * 16), dtype=np.uint8)
     packed[:, : size * 4] = tables.counts.reshape(-1, size).view(np.uint8)
     packed[:, size * 4 : size * 12] = tables.digests.reshape(-1, size).view(np.uint8)
     packed[:, size * 12 :] = tables.checks.astype(np.uint32).reshape(-1, size).view(np.uint8)
     return pd.Series([base64.b64encode(row.tobytes()).decode() for row in packed])
 
 
-def differing(texts: pd.Series, others: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of texts the number of paragraphs that only one of them has, and of all paragraphs."""
-    owners, digests = paragraph_digests(texts)
-    other_owners, other_digests = paragraph_digests(others)
-    total = np.bincount(owners, minlength=len(texts)) + np.bincount(other_owners, minlength=len(texts))
-    result, open_, cells = np.full(len(texts), -1), np.arange(len(texts)), CELLS
-    while len(open_):
-        tables = Tables(len(open_), cells)
-        place = np.full(len(texts), -1)
+@F.pandas_udf(StringType())
+def fingerprint(texts: pd.Series) -> pd.Series:
+    """The table of a text in base64.  Equal texts have equal fingerprints."""
+    return _fingerprints(len(texts), paragraph_digests(texts))
+
+
+def _differing(texts: int, one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    (owners, digests), (other_owners, other_digests) = one, other
+    total = np.bincount(owners, minlength=texts) + np.bincount(other_owners, minlength=texts)
+    result, cells = np.full(texts, -1), np.full(texts, CELLS)
+    room = 1 << np.ceil(np.log2(np.maximum(total / 2, CELLS))).astype(np.int64)
+    while (result < 0).any():
+        size = cells[result < 0].min()
+        open_ = np.flatnonzero((result < 0) & (cells == size))
+        tables = Tables(len(open_), int(size))
+        place = np.full(texts, -1)
         place[open_] = np.arange(len(open_))
         for who, what, sign in ((owners, digests, 1), (other_owners, other_digests, -1)):
             here = place[who] >= 0
             tables.add(place[who[here]], what[here], sign)
         result[open_] = tables.peel()
-        open_, cells = open_[result[open_] < 0], cells * 2
+        cells[open_] = np.maximum(room[open_], 2 * size)
     return result, total
 
 
+def differing(texts: pd.Series, others: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of texts the number of paragraphs that only one of them has, and of all paragraphs."""
+    return _differing(len(texts), paragraph_digests(texts), paragraph_digests(others))
+
+
+def _alike(apart: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return 1 - apart / np.maximum(total, 1)
+
+
 @F.pandas_udf(DoubleType())
 def likeness(texts: pd.Series, others: pd.Series) -> pd.Series:
     """Share of the paragraphs of both texts that they have in common; 1 for two empty texts."""
-    apart, total = differing(texts, others)
-    return pd.Series(1 - apart / np.maximum(total, 1))
+    return pd.Series(_alike(*differing(texts, others)))
+
+
+@F.pandas_udf(
+    StructType().add("fingerprint", StringType()).add("other_fingerprint", StringType()).add("near_other", DoubleType()).add("near_third", DoubleType())
+)
+def compare_versions(texts: pd.Series, others: pd.Series, thirds: pd.Series) -> pd.DataFrame:
+    """Fingerprints of a text and another version of it, and the text's likeness to that and to a third one.
+
+    The same as ``fingerprint`` and ``likeness`` of each, but every text is cut into paragraphs once.
+    """
+    rows, (text, other, third) = len(texts), map(paragraph_digests, (texts, others, thirds))
+    return pd.DataFrame({
+        "fingerprint": _fingerprints(rows, text),
+        "other_fingerprint": _fingerprints(rows, other),
+        "near_other": _alike(*_differing(rows, text, other)),
+        "near_third": _alike(*_differing(rows, text, third)),
+    })
