@@ -27,8 +27,8 @@ from .recurrent_model import RecurrentModel
 
 #: Words that the recurrent model tells apart, and words whose counts every task holds.
 MODEL_WORDS, HELD_WORDS = 4096, 1 << 17
-#: Texts cut into words at once; words take far more memory than their places in the vocabulary.
-SPLIT_TEXTS = 1000
+#: Texts cut into words at once, to find their places and to count them; words take far more memory than their places in the vocabulary.
+SPLIT_TEXTS, COUNTED_TEXTS = 1000, 4000
 #: Longer words are never held by every task.
 HELD_LENGTH = 64
 #: How often the weights of all tasks are averaged, and values sent in one row.
@@ -49,11 +49,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), np.diff(seen[np.concatenate([[0], ends])])
 
 
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Slices of ``size`` texts at most, one at least."""
+    return (texts.slice(start, size) for start in range(0, max(1, len(texts)), size))
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = split_words(batch.column(0))[0].value_counts()
-        words, counts = counted.field(0).cast(pa.string()), counted.field(1)
-        yield pa.RecordBatch.from_arrays([words, counts], ["word", "count"])
+        for texts in _slices(batch.column(0), COUNTED_TEXTS):
+            counted = split_words(texts)[0].value_counts()
+            words, counts = counted.field(0).cast(pa.string()), counted.field(1)
+            yield pa.RecordBatch.from_arrays([words, counts], ["word", "count"])
         yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([batch.num_rows], pa.int64())], ["word", "count"])
 
 
@@ -75,17 +81,19 @@ class Vocabulary:
 
         The end of each text counts as a word.
         """
-        parts = []
-        for start in range(0, max(1, len(texts)), SPLIT_TEXTS):
-            words, lengths = split_words(texts.slice(start, SPLIT_TEXTS))
+        places, lengths, rest = zip(*self.encode_parts(texts), strict=True)
+        return np.concatenate(places), np.concatenate(lengths), pa.concat_arrays(rest)
+
+    def encode_parts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+        """The same for ``SPLIT_TEXTS`` texts after another."""
+        for part in _slices(texts, SPLIT_TEXTS):
+            words, lengths = split_words(part)
             found = pc.index_in(words, value_set=self.words)
             places = np.insert(found.fill_null(-1).to_numpy(), np.cumsum(lengths), 0)
-            parts.append((places, lengths + 1, words.filter(pc.is_null(found))))
-        places, lengths, rest = zip(*parts, strict=True)
-        return np.concatenate(places), np.concatenate(lengths), pa.concat_arrays(rest)
+            yield places, lengths + 1, words.filter(pc.is_null(found))
 
     def model_words(self, places: np.ndarray) -> np.ndarray:
-        return np.where((places < 0) | (places >= self.known), self.known, places)
+        return np.where((places < 0) | (places >= self.known), self.known, places).astype(np.int32)
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
@@ -132,8 +140,8 @@ def fit(spark: SparkSession, training: DataFrame, vocabulary: Vocabulary, folder
 
     def encode(batches):
         for batch in batches:
-            places, lengths, _ = vocabulary.encode(batch.column(0))
-            words = vocabulary.model_words(places).astype(np.int32)
+            parts = [(vocabulary.model_words(places), lengths) for places, lengths, _ in vocabulary.encode_parts(batch.column(0))]
+            words, lengths = map(np.concatenate, zip(*parts, strict=True))
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), words)
             yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["lesson", "round"])
 
@@ -173,21 +181,27 @@ def score_documents(
     met = np.append(vocabulary.counts > 0, False).astype(np.int64)
     total, other = np.log10(vocabulary.tokens + vocabulary.distinct + 1), np.log10(vocabulary.other)
 
+    def describe(places: np.ndarray, lengths: np.ndarray, rest: pa.Array) -> tuple:
+        """Words for the model, and of each text its length, known words, evidence, evidence beyond the model, and words not held."""
+        starts = np.cumsum(lengths) - lengths
+        base = evidence[places]
+        outside = (places < 0) | (places >= vocabulary.known)
+        unheld = np.add.reduceat((places < 0).astype(np.int64), starts)
+        lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(unheld)]), rest).cast(pa.list_(pa.string()))
+        known, base_sums, beyond = (np.add.reduceat(v, starts) for v in (met[places], base, np.where(outside, base - other, 0.0)))
+        return vocabulary.model_words(places), lengths, known, base_sums, beyond, lists
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            places, lengths, rest = vocabulary.encode(batch.column("scored_text"))
-            starts = np.cumsum(lengths) - lengths
-            found = model.score(vocabulary.model_words(places), lengths) / np.log(10)
-            base = evidence[places]
-            outside = (places < 0) | (places >= vocabulary.known)
-            found += np.add.reduceat(np.where(outside, base - other, 0.0), starts)
-            unheld = np.add.reduceat((places < 0).astype(np.int64), starts)
-            lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(unheld)]), rest)
+            parts = [describe(*part) for part in vocabulary.encode_parts(batch.column("scored_text"))]
+            words, lengths, known, base, outside, lists = zip(*parts, strict=True)
+            lengths, known, base, outside = map(np.concatenate, (lengths, known, base, outside))
+            found = model.score(np.concatenate(words), lengths) / np.log(10) + outside
             kept = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(np.arange(row, row + len(lengths))), pa.array(lengths), pa.array(np.add.reduceat(met[places], starts)),
-                 pa.array(np.add.reduceat(base, starts) - lengths * total), pa.array(found), lists.cast(pa.list_(pa.string()))],
+                [*kept, pa.array(np.arange(row, row + len(lengths))), pa.array(lengths), pa.array(known),
+                 pa.array(base - lengths * total), pa.array(found), pa.concat_arrays(lists)],
                 [*names, "scored_row", "n_tokens", "held_known", "held_base", "held_score", "rest"],
             )
             row += len(lengths)

@@ -17,8 +17,12 @@ import numpy as np
 STATE = 32
 #: Documents read side by side, and how many words of each one window holds.
 SCORING_LANES, SCORING_WINDOW = 512, 64
+#: Words scored at once, a longer document aside.
+SCORING_WORDS = 1 << 20
 LEARNING_LANES, LEARNING_WINDOW = 256, 32
 LEARNING_RATE = 0.1
+#: Outputs are kept within this distance of 0, where their exponentials are finite and not 0.
+MOST = 80
 
 
 def class_borders(counts: np.ndarray, classes: int) -> np.ndarray:
@@ -69,8 +73,11 @@ class RecurrentModel:
             if fresh[k].any():
                 state = np.where(fresh[k][:, None], np.float32(0), state)
             states[k] = state
-            own, back = inputs[words[k]], state @ recur
-            both = 1 / (1 + np.exp(-(own[:, : 2 * STATE] + back[:, : 2 * STATE])))
+            own, back = inputs.take(words[k], axis=0), state @ recur
+            # the logistic function, by way of a faster one
+            both = np.tanh((own[:, : 2 * STATE] + back[:, : 2 * STATE]) * np.float32(0.5))
+            both += 1
+            both *= np.float32(0.5)
             keep, reset, past = both[:, :STATE], both[:, STATE:], back[:, 2 * STATE :]
             new = np.tanh(own[:, 2 * STATE :] + reset * past)
             gates.append((keep, reset, past, new))
@@ -95,6 +102,13 @@ class RecurrentModel:
 
     def score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each whole document; ``words`` holds them one after another."""
+        ends = np.cumsum(lengths)
+        # documents that end within the same stretch of words are read side by side
+        first = np.flatnonzero(np.diff((ends - 1) // SCORING_WORDS, prepend=-1))
+        runs = zip(np.split(words, (ends - lengths)[first[1:]]), np.split(lengths, first[1:]), strict=True)
+        return np.concatenate([self._score(*run) for run in runs])
+
+    def _score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         grid, fresh, place = _lanes(words, lengths, SCORING_LANES)
         found = np.zeros(grid.shape, dtype=np.float32)
         state = np.zeros((grid.shape[1], STATE), dtype=np.float32)
@@ -140,39 +154,51 @@ class RecurrentModel:
         d_states = np.zeros_like(states)
         d_states[real] = d_before
         d_state = np.zeros_like(state)
-        d_gates = np.empty((*grid.shape, 3 * STATE), dtype=np.float32)
+        # slopes of what each gate gets from its word, and from the state before
+        d_own, d_back = np.empty((2, *grid.shape, 3 * STATE), dtype=np.float32)
         for k in reversed(range(len(grid))):
             keep, reset, past, new = gates[k]
-            d_new = d_state * (1 - keep) * (1 - new * new)
-            d_keep = d_state * (states[k] - new) * keep * (1 - keep)
-            d_reset = d_new * past * reset * (1 - reset)
-            d_gates[k] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-            d_back = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            d_recur += states[k].T @ d_back
-            d_state = d_state * keep + d_back @ recur.T + d_states[k]
+            rest, back = 1 - keep, d_back[k]
+            d_new = d_state * rest * (1 - new * new)
+            d_own[k, :, 2 * STATE :] = d_new
+            back[:, :STATE] = d_state * (states[k] - new) * keep * rest
+            d_new *= reset
+            back[:, STATE : 2 * STATE] = d_new * past * (1 - reset)
+            back[:, 2 * STATE :] = d_new
+            d_state = d_state * keep + back @ recur.T + d_states[k]
             d_state[fresh[k]] = 0
-        order = np.argsort(seen, axis=None, kind="stable")
-        used, first = np.unique(seen.ravel()[order], return_index=True)
-        d_inputs[used] += np.add.reduceat(d_gates.reshape(-1, 3 * STATE)[order], first)
+        d_own[:, :, : 2 * STATE] = d_back[:, :, : 2 * STATE]
+        d_recur += states.reshape(-1, STATE).T @ d_back.reshape(-1, 3 * STATE)
+        # the class of all other words is the most frequent one; numbers are added up faster one by one than row by row
+        words_read, d_own = seen.ravel(), d_own.reshape(-1, 3 * STATE)
+        other = words_read == len(d_inputs) - 1
+        d_inputs[-1] += other.astype(np.float32) @ d_own
+        places = words_read[~other, None] * np.int64(3 * STATE) + np.arange(3 * STATE)
+        np.add.at(d_inputs.reshape(-1), places.ravel(), d_own[~other].ravel())
         slope /= grid.shape[1]
         return np.clip(slope, -1, 1, out=slope), after
 
 
 def _log_share(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Logarithm of the chosen column's share of each row; ``values`` is overwritten."""
-    values -= values.max(axis=1, keepdims=True)
+    np.clip(values, -MOST, MOST, out=values)
     found = values[np.arange(len(values)), chosen]
-    return found - np.log(np.exp(values, out=values).sum(axis=1))
+    return found - np.log(_row_sums(np.exp(values, out=values)))
 
 
 def _share_error(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Slope of the negative log share of the chosen columns."""
-    share = np.exp(values - values.max(axis=1, keepdims=True))
-    share /= share.sum(axis=1, keepdims=True)
+    """Slope of the negative log share of the chosen columns; ``values`` is overwritten."""
+    np.clip(values, -MOST, MOST, out=values)
+    share = np.exp(values, out=values)
+    share /= _row_sums(share)[:, None]
     share[np.arange(len(share)), chosen] -= 1
     return share
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], dtype=values.dtype)
+
+
 def _lanes(words: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Deal whole documents into lanes of about equal length.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablesync.llm import language_model
+from tablesync.llm import language_model, recurrent_model
 from tablesync.llm.recurrent_model import STATE, RecurrentModel
 
 SCHEMA = "doc_id long, text string, score string, n string"
@@ -124,3 +124,17 @@ def test_slope_of_the_loss():
         model.flat[place] = kept - 0.01
         assert abs((above - loss()) / 0.02 - slope[place]) < 1e-3
         model.flat[place] = kept
+
+
+def test_documents_are_scored_a_stretch_of_words_at_a_time(monkeypatch):
+    rng = np.random.default_rng(4)
+    model = RecurrentModel.from_counts(np.array([9, 5, 4, 3, 2, 2, 1, 7.0]), 3)
+    lengths = rng.integers(1, 60, 200)
+    words = rng.integers(0, 8, lengths.sum()).astype(np.int32)
+    held, deal = [], recurrent_model._lanes
+    monkeypatch.setattr(recurrent_model, "SCORING_WORDS", 500, raising=False)
+    monkeypatch.setattr(recurrent_model, "_lanes", lambda words, *rest: held.append(len(words)) or deal(words, *rest))
+    found = model.score(words, lengths)
+    assert sum(held) == len(words) and max(held) < 500 + lengths.max()
+    alone = [model.score(part, np.array([len(part)]))[0] for part in np.split(words, np.cumsum(lengths)[:-1])]
+    np.testing.assert_allclose(found, alone, rtol=1e-4)
