@@ -35,6 +35,8 @@ BLOCK = 128 * LENGTH
 RUN_BYTES = 4 << 20
 #: Words a tokeniser remembers before it starts afresh.
 KNOWN_WORDS = 1_000_000
+#: New words given to the tokeniser at once, since what it returns is large.
+NEW_WORDS = 10_000
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -65,7 +67,8 @@ class WordTokens:
         return cls._loaded[path]
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        # an Arrow array takes a small part of the memory of a dict
+        self.words = pa.array([], pa.large_string())
         self.begins, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -74,16 +77,20 @@ class WordTokens:
         texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
         words = self._words(texts)
         coded = words.values.dictionary_encode()
-        if len(self.places) > KNOWN_WORDS:
+        if len(self.words) > KNOWN_WORDS:
             self._forget()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.places]
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(some) for some in ids])])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
-        places = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))[coded.indices.to_numpy()]
+        distinct = coded.dictionary
+        new = distinct.filter(pc.is_null(pc.index_in(distinct, value_set=self.words)))
+        if len(new):
+            ids, sizes = [self.ids], []
+            for start in range(0, len(new), NEW_WORDS):
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(new.slice(start, NEW_WORDS).to_pylist(), add_special_tokens=False)]
+                ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+                sizes += map(len, found)
+            self.words = pa.concat_arrays([self.words, new])
+            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate(ids)
+        places = pc.index_in(distinct, value_set=self.words).to_numpy()[coded.indices.to_numpy()]
         begins, sizes = self.begins[places], self.begins[places + 1] - self.begins[places]
         ends = np.append(0, np.cumsum(sizes))
         stream = self.ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)]
@@ -205,6 +212,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, columns: list[str], text: st
                         pieces, held = _pieces(held, cuts, number)
                         number, tokens = number + len(cuts), tokens - cuts[-1]
                         yield pa.RecordBatch.from_pylist(pieces, kinds)
+                # processes live on between tasks, and what they don't need is missing elsewhere
+                pa.default_memory_pool().release_unused()
         if held:
             cuts = plan_cuts(*_possible_cuts([ids for _, ids, _ in held], words.sentence_ends))
             last = ([0, *cuts])[-2]
